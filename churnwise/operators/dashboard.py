@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,7 +62,7 @@ def risk_distribution(spark: SparkSession, filtered: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("customers"))
     # three fixed rows on both sides: a broadcast of bounded size
     joined = _band_table(spark).join(F.broadcast(counts), "risk_band", "left")
-    everything = F.sum("customers").over(F.Window.partitionBy())
+    everything = F.sum("customers").over(Window.partitionBy())
     return joined.select("risk_band", "ordinal", "customers",
                          (F.col("customers") / everything * 100.0).alias("pct"))
 
@@ -94,7 +94,7 @@ def top_risk_customers(filtered: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("churn_probability").desc_nulls_last(), F.col("customerID").asc()]
     top = filtered.select(*EXPLORER_COLUMNS).orderBy(*order).limit(k)
     # at most k rows remain, so a window without partitions is cheap here
-    return top.withColumn("position", F.row_number().over(F.Window.orderBy(*order)).cast("bigint"))
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def sample_customers(filtered: DataFrame, size: int = 1000, seed: int = 42) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +36,8 @@ def label_distribution(df: DataFrame, column: str = "Churn") -> DataFrame:
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))
     # a label column has few distinct values, so windows over the counts are cheap
-    everything = F.sum("rows").over(F.Window.partitionBy())
-    order = F.Window.orderBy(F.col("rows").desc(), F.col(column).asc())
+    everything = F.sum("rows").over(Window.partitionBy())
+    order = Window.orderBy(F.col("rows").desc(), F.col(column).asc())
     return counts.select(
         column,
         "rows",

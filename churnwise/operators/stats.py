@@ -77,34 +77,34 @@ CORRELATION_VARIABLES = MODEL_FEATURES + [LABEL]
 
 
 def correlation_matrix(df: DataFrame, variables=None) -> DataFrame:
-    """Pearson r for every ordered pair, with pairwise deletion of nulls, in one pass.
+    """Pearson r for every ordered pair of variables, with pairwise deletion of nulls.
 
-    ``regr_sxx``/``regr_syy``/``regr_sxy`` skip rows where either side is null;
-    a constant variable or fewer than two rows gives null.
+    Each row contributes one (pair, x, y) row per unordered pair; the pairs are
+    aggregated with Spark's numerically stable ``regr_sxx``/``regr_syy``/``regr_sxy``
+    (which skip rows where either side is null), combined within each task before
+    the shuffle, so only one small row per pair and task is exchanged. A
+    constant variable or fewer than two complete rows gives null.
     """
     variables = list(variables or CORRELATION_VARIABLES)
-    aggs = []
-    for i, x in enumerate(variables):
-        for y in variables[i:]:
-            xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-            tag = f"{i}_{variables.index(y)}"
-            aggs += [
-                F.regr_sxx(ys, xs).alias(f"sxx_{tag}"),
-                F.regr_syy(ys, xs).alias(f"syy_{tag}"),
-                F.regr_sxy(ys, xs).alias(f"sxy_{tag}"),
-            ]
-    sums = df.agg(*aggs)
-    cells = []
-    for i, x in enumerate(variables):
-        for j, y in enumerate(variables):
-            a, b = (i, j) if i <= j else (j, i)
-            tag = f"{a}_{b}"
-            sxx, syy, sxy = F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), F.col(f"sxy_{tag}")
-            valid = (sxx > 0) & (syy > 0)
-            if i == j:
-                r = F.when(valid, F.lit(1.0))
-            else:
-                raw = sxy / F.sqrt(sxx * syy)
-                r = F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-            cells.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("r")))
-    return sums.select(F.explode(F.array(*cells)).alias("_c")).select("_c.x", "_c.y", "_c.r")
+    pairs = [(i, j) for i in range(len(variables)) for j in range(i, len(variables))]
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 F.col(variables[i]).cast("double").alias("x"), F.col(variables[j]).cast("double").alias("y"))
+        for i, j in pairs
+    ])
+    long_form = df.select(F.explode(cells).alias("_c")).select("_c.*")
+    moments = long_form.groupBy("i", "j").agg(
+        F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"),
+        F.regr_syy(F.col("y"), F.col("x")).alias("syy"),
+        F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
+    )
+    valid = (F.col("sxx") > 0) & (F.col("syy") > 0)
+    raw = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = F.when(valid, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(raw))
+    names = F.array(*[F.lit(v) for v in variables])
+    upper = moments.select(F.col("i"), F.col("j"), r.alias("r"))
+    # the 13 x 13 matrix is symmetric: mirror the upper triangle
+    mirrored = upper.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
+    full = upper.unionByName(mirrored)
+    return full.select(F.element_at(names, F.col("i") + 1).alias("x"),
+                       F.element_at(names, F.col("j") + 1).alias("y"), "r")
