@@ -20,7 +20,9 @@ from ..operators import features as feature_ops
 from ..operators import model as model_ops
 from ..operators import silver as silver_ops
 from ..operators import snapshot as snapshot_ops
+from ..functions.text import customer_key
 from ..sources.tables import TableStore, read_csv_export, write_single_csv
+from .keyed import read_keyed, upsert_newest
 from .pipeline import DEFAULT_MODEL, ChurnPipeline
 
 AUDIT_TABLE = "bronze_ingestion_log"
@@ -57,15 +59,14 @@ def high_null_warnings(pipe: ChurnPipeline) -> DataFrame:
 def snapshot_merge_job(pipe: ChurnPipeline, store: TableStore, bronze: DataFrame | None = None) -> DataFrame:
     """Upsert Bronze rows into the stored customer snapshot by key.
 
-    The merged result is checkpointed before it replaces the stored table, so
-    the write never reads the folder it overwrites.
+    New customers are inserted and a stored record is replaced only by a newer
+    one, touching only the key buckets that the incoming rows reach.
     """
     bronze = bronze if bronze is not None else pipe.bronze
     incoming = snapshot_ops.with_extracted_at(bronze, pipe.manifest, pipe.files_bound)
-    current = store.read(SNAPSHOT_TABLE) if store.exists(SNAPSHOT_TABLE) else None
-    merged = snapshot_ops.merge_snapshot(current, incoming.select(*SNAPSHOT_COLUMNS)).checkpoint(eager=True)
-    store.overwrite(SNAPSHOT_TABLE, merged)
-    return store.read(SNAPSHOT_TABLE).select(*SNAPSHOT_COLUMNS)
+    upsert_newest(store, SNAPSHOT_TABLE, incoming, lambda: customer_key(F.col("customerID")),
+                  snapshot_ops.latest_per_customer, SNAPSHOT_COLUMNS)
+    return read_keyed(store, SNAPSHOT_TABLE, SNAPSHOT_COLUMNS)
 
 
 def silver_feature_build_job(pipe: ChurnPipeline, store: TableStore) -> DataFrame:
@@ -107,7 +108,7 @@ def training_frames(pipe: ChurnPipeline):
 
 
 def churn_model_training(pipe: ChurnPipeline, store: TableStore, settings=None,
-                         parallelism: int = 4) -> tuple[DataFrame, list]:
+                         parallelism: int | None = None) -> tuple[DataFrame, list]:
     """Fit the baseline and the tuned model, save both, report hold-out metrics.
 
     Returns the two-row metric table and the grid rows of the tuning run.
@@ -118,6 +119,7 @@ def churn_model_training(pipe: ChurnPipeline, store: TableStore, settings=None,
     train = assigned.where(F.col("split") == "train")
     test = assigned.where(F.col("split") == "test")
     weight = sampling.class_weight_value(train)
+    parallelism = parallelism or spark.sparkContext.defaultParallelism
     baseline = model_ops.fit_model(train, weight, **BASELINE_KW)
     grid_rows, best, tuned = model_ops.grid_search(train, weight, settings=settings, parallelism=parallelism)
     tuned.write().overwrite().save(store.path(MODEL_FOLDER))
