@@ -21,11 +21,17 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, app_name: str = "churnwise",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the library's defaults."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create or reuse a session with the library's defaults.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
