@@ -16,11 +16,6 @@ def distinct_contracts(engineered: DataFrame) -> DataFrame:
     return engineered.where(F.col("Contract").isNotNull()).select("Contract").distinct()
 
 
-def contract_values(engineered: DataFrame):
-    """The default contract selection: every contract present (no list is materialized)."""
-    return None
-
-
 def filter_segments(scored: DataFrame, bands=None, contracts=None) -> DataFrame:
     """Rows whose band and contract are in the chosen lists; nulls never match.
 

@@ -30,6 +30,7 @@ SNAPSHOT_TABLE = "customer_snapshot"
 ENGINEERED_TABLE = "silver_features_engineered"
 GOLD_TABLE = "gold_churn_scores"
 MODEL_FOLDER = "models/churn_gbt_tuned"
+BASELINE_KW = dict(model_ops.BASELINE)
 BASELINE_MODEL_FOLDER = "models/churn_gbt_baseline"
 
 
@@ -138,10 +139,6 @@ def churn_model_training(pipe: ChurnPipeline, store: TableStore, settings=None,
     return report, grid_rows
 
 
-BASELINE_KW = {"n_trees": model_ops.BASELINE["n_trees"], "max_depth": model_ops.BASELINE["max_depth"],
-               "learning_rate": model_ops.BASELINE["learning_rate"]}
-
-
 def load_model(store: TableStore, folder: str = MODEL_FOLDER):
     from pyspark.ml import PipelineModel
     return PipelineModel.load(store.path(folder))

@@ -115,8 +115,6 @@ class ChurnPipeline:
 
     def filtered(self, bands=None, contracts=None, model: str = DEFAULT_MODEL) -> DataFrame:
         from ..operators import dashboard
-        if contracts is None:
-            contracts = dashboard.contract_values(self.engineered)
         return dashboard.filter_segments(self.scored_features(model), bands, contracts)
 
     def labelled_scores(self) -> DataFrame:

@@ -44,6 +44,15 @@ class TableStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
+    def create_if_absent(self, name: str, schema: T.StructType) -> None:
+        """Declare an empty, typed table unless one already exists."""
+        if not self.exists(name):
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+
+    def create_as_select(self, name: str, df: DataFrame, replace: bool = True) -> None:
+        """Store a query result: replace the table, or keep an existing one untouched."""
+        df.write.mode("overwrite" if replace else "ignore").parquet(self.path(name))
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
