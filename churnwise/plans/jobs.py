@@ -53,6 +53,29 @@ def bronze_ingest_job(pipe: ChurnPipeline, store: TableStore) -> DataFrame:
     return store.read_bronze(bronze_ops.BRONZE_TABLE)
 
 
+def csv_deliveries(lines: DataFrame, load_time) -> tuple[DataFrame, DataFrame]:
+    """Turn lines read by ``read_extract_csv`` into a deliveries table and its lines.
+
+    Each file is one delivery named by its path, landed and extracted at
+    ``load_time`` (one value for the whole load); its id is a hash of the path.
+    """
+    file_id = F.xxhash64(F.col("_source_path"))
+    ts = F.lit(load_time).cast("timestamp")
+    files = lines.select("_source_path").distinct().select(
+        file_id.alias("file_id"), F.col("_source_path").alias("file_name"),
+        F.lit("csv").alias("source_system"), ts.alias("extracted_at"), ts.alias("landed_at"),
+        F.lit(None).cast("bigint").alias("declared_rows"))
+    return files, lines.withColumn("file_id", file_id).drop("_source_path")
+
+
+def csv_ingest_job(spark, paths, store: TableStore, load_time) -> DataFrame:
+    """Load CSV extract files into Bronze with lineage columns and log each file's load."""
+    from ..sources.csv_extracts import read_extract_csv
+    files, lines = csv_deliveries(read_extract_csv(spark, paths), load_time)
+    pipe = ChurnPipeline.from_frames(spark, files, lines)
+    return bronze_ingest_job(pipe, store)
+
+
 def high_null_warnings(pipe: ChurnPipeline) -> DataFrame:
     return bronze_ops.high_null_columns(pipe.lines, pipe.manifest, files_bound=pipe.files_bound)
 

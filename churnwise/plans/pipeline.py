@@ -32,6 +32,15 @@ class ChurnPipeline:
         self.landing_folder = landing_folder
         self.materialize = materialize
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, files: DataFrame, lines: DataFrame,
+                    materialize: bool = False) -> "ChurnPipeline":
+        """A pipeline over deliveries and lines that are already DataFrames."""
+        pipe = cls(spark, "", materialize)
+        pipe.__dict__["files"] = files
+        pipe.__dict__["lines"] = lines
+        return pipe
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df

@@ -69,3 +69,29 @@ def test_table_store_create_modes(spark, tmp_path):
     assert [r["a"] for r in store.read("t").collect()] == [1]
     store.create_as_select("t", two)
     assert [r["a"] for r in store.read("t").collect()] == [2]
+
+
+def test_csv_files_land_in_bronze_with_lineage(spark, tmp_path):
+    import datetime
+
+    from churnwise.plans import jobs
+    header = CSV_COLUMNS
+    def row(i):
+        return [f"ID-{i}" if c == "customerID" else "1" if c in ("SeniorCitizen", "tenure", "MonthlyCharges")
+                else "NA" if c == "gender" else "Yes" for c in header]
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    write_csv(str(folder / "a.csv"), header, [row(i) for i in range(5)])
+    write_csv(str(folder / "b.csv"), header, [row(i) for i in range(5, 8)])
+    store = TableStore(spark, str(tmp_path / "tables"))
+    load_time = datetime.datetime(2025, 1, 2, 3, 4, 5)
+    bronze = jobs.csv_ingest_job(spark, str(folder), store, load_time)
+    rows = bronze.collect()
+    assert len(rows) == 8 and all(r["gender"] is None for r in rows)
+    assert {r["_ingested_at"] for r in rows} == {load_time}
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["_source_file"].rsplit("/", 1)[-1], []).append((r["_row_id"], r["customerID"]))
+    assert sorted(by_file["a.csv"]) == [(i + 1, f"ID-{i}") for i in range(5)]
+    audit = store.read(jobs.AUDIT_TABLE).collect()
+    assert sorted(r["row_count"] for r in audit) == [3, 5] and {r["column_count"] for r in audit} == {24}
