@@ -132,14 +132,15 @@ def training_frames(pipe: ChurnPipeline):
 
 
 def churn_model_training(pipe: ChurnPipeline, store: TableStore, settings=None,
-                         parallelism: int | None = None) -> tuple[DataFrame, list]:
+                         parallelism: int | None = None,
+                         assigned: DataFrame | None = None) -> tuple[DataFrame, list]:
     """Fit the baseline and the tuned model, save both, report hold-out metrics.
 
     Returns the two-row metric table and the grid rows of the tuning run.
     """
     from ..operators import metrics
     spark = pipe.spark
-    assigned = training_frames(pipe)
+    assigned = assigned if assigned is not None else training_frames(pipe)
     train = assigned.where(F.col("split") == "train")
     test = assigned.where(F.col("split") == "test")
     weight = sampling.class_weight_value(train)

@@ -432,7 +432,8 @@ def train_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def _training(spark, folder):
     return _once(spark, folder, "training",
-                 lambda: jobs.churn_model_training(pipeline(spark, folder), store(spark, folder)))
+                 lambda: jobs.churn_model_training(pipeline(spark, folder), store(spark, folder),
+                                                   assigned=_assigned(spark, folder)))
 
 
 def churn_model_training(spark: SparkSession, folder: str) -> DataFrame:
