@@ -93,12 +93,21 @@ def snapshot_merge_job(pipe: ChurnPipeline, store: TableStore, bronze: DataFrame
     return read_keyed(store, SNAPSHOT_TABLE, SNAPSHOT_COLUMNS)
 
 
-def silver_feature_build_job(pipe: ChurnPipeline, store: TableStore) -> DataFrame:
-    """Replace the four entity tables and the joined Silver feature table."""
+def silver_feature_build_job(pipe: ChurnPipeline, store: TableStore, buckets: int | None = None) -> DataFrame:
+    """Replace the four entity tables and the joined Silver feature table.
+
+    The entity tables are bucketed by customer ID, so joining them back reads
+    matching buckets side by side instead of shuffling each table.
+    """
+    buckets = buckets or int(pipe.spark.conf.get("spark.sql.shuffle.partitions"))
     for name, table in pipe.silver_entities.items():
-        store.overwrite(name, table)
-    store.overwrite(silver_ops.FEATURE_TABLE, pipe.silver)
-    return store.read(silver_ops.FEATURE_TABLE)
+        store.save_bucketed(name, table, "customerID", buckets)
+    e = {name: store.read_bucketed(name) for name in silver_ops.ENTITY_TABLES}
+    joined = silver_ops.join_entities(
+        e["silver_customer_profile"], e["silver_account_billing"],
+        e["silver_service_subscription"], e["silver_churn_label"])
+    store.save_bucketed(silver_ops.FEATURE_TABLE, joined, "customerID", buckets)
+    return store.read_bucketed(silver_ops.FEATURE_TABLE)
 
 
 def feature_engineering_job(pipe: ChurnPipeline, store: TableStore) -> DataFrame:

@@ -92,8 +92,10 @@ class ChurnPipeline:
     @cached_property
     def silver_cleaned(self) -> DataFrame:
         cleaned = silver_ops.clean_snapshot(self.snapshot, self.median_total)
-        # co-locate by customer so the four projections join back without a shuffle
-        return self._keep(cleaned.repartition("customerID"))
+        # co-locate by customer so the four projections join back without a shuffle; an
+        # explicit partition count keeps adaptive execution from coalescing the layout away
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._keep(cleaned.repartition(parts, "customerID"))
 
     @cached_property
     def silver_entities(self) -> dict[str, DataFrame]:

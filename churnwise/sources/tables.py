@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.database = "churnwise_" + hashlib.md5(root.encode("utf-8")).hexdigest()[:12]
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -53,6 +55,21 @@ class TableStore:
         """Store a query result: replace the table, or keep an existing one untouched."""
         df.write.mode("overwrite" if replace else "ignore").parquet(self.path(name))
 
+    def save_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> None:
+        """Replace a table stored in ``buckets`` hash buckets of ``key``, sorted by it.
+
+        Tables bucketed the same way join on ``key`` without a shuffle. The rows
+        are first hash-partitioned exactly as the buckets are, so each task
+        writes a single bucket file.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        (df.repartition(buckets, key).write.mode("overwrite").format("parquet")
+         .bucketBy(buckets, key).sortBy(key).option("path", self.path(name))
+         .saveAsTable(f"{self.database}.{name}"))
+
+    def read_bucketed(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}")
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
