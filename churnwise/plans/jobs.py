@@ -142,7 +142,7 @@ def training_frames(pipe: ChurnPipeline):
 
 def churn_model_training(pipe: ChurnPipeline, store: TableStore, settings=None,
                          parallelism: int | None = None,
-                         assigned: DataFrame | None = None) -> tuple[DataFrame, list]:
+                         assigned: DataFrame | None = None, baseline=None) -> tuple[DataFrame, list]:
     """Fit the baseline and the tuned model, save both, report hold-out metrics.
 
     Returns the two-row metric table and the grid rows of the tuning run.
@@ -154,7 +154,8 @@ def churn_model_training(pipe: ChurnPipeline, store: TableStore, settings=None,
     test = assigned.where(F.col("split") == "test")
     weight = sampling.class_weight_value(train)
     parallelism = parallelism or spark.sparkContext.defaultParallelism
-    baseline = model_ops.fit_model(train, weight, **BASELINE_KW)
+    if baseline is None:
+        baseline = model_ops.fit_model(train, weight, **BASELINE_KW)
     grid_rows, best, tuned = model_ops.grid_search(train, weight, settings=settings, parallelism=parallelism)
     tuned.write().overwrite().save(store.path(MODEL_FOLDER))
     baseline.write().overwrite().save(store.path(BASELINE_MODEL_FOLDER))

@@ -420,20 +420,23 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
                          *[F.col(f + model_ops.SCALED_SUFFIX).alias(f) for f in model_ops.MODEL_FEATURES])
 
 
+def _baseline(spark, folder):
+    def fit():
+        train = _assigned(spark, folder).where(F.col("split") == "train")
+        return model_ops.fit_model(train, sampling.class_weight_value(train), **jobs.BASELINE_KW)
+    return _once(spark, folder, "baseline_model", fit)
+
+
 def train_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    assigned = _assigned(spark, folder)
-    train = assigned.where(F.col("split") == "train")
-    weight = sampling.class_weight_value(train)
-    fitted = _once(spark, folder, "baseline_model",
-                   lambda: model_ops.fit_model(train, weight, **jobs.BASELINE_KW))
-    test = assigned.where(F.col("split") == "test")
-    return model_ops.predict(fitted, test, keep=("customerID", "split"))
+    test = _assigned(spark, folder).where(F.col("split") == "test")
+    return model_ops.predict(_baseline(spark, folder), test, keep=("customerID", "split"))
 
 
 def _training(spark, folder):
     return _once(spark, folder, "training",
                  lambda: jobs.churn_model_training(pipeline(spark, folder), store(spark, folder),
-                                                   assigned=_assigned(spark, folder)))
+                                                   assigned=_assigned(spark, folder),
+                                                   baseline=_baseline(spark, folder)))
 
 
 def churn_model_training(spark: SparkSession, folder: str) -> DataFrame:
