@@ -404,6 +404,19 @@ SELECT CAST(count_if(Churn = 0) AS BIGINT) AS negatives, CAST(count_if(Churn = 1
        round_even(count_if(Churn = 0) / count_if(Churn = 1) * 100, 0) / 100 AS weight
 FROM assigned WHERE split = 'train'"""),
 }
+_STATS = ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in MODEL_FEATURES)
+_SCALED = ", ".join(
+    f"({f} - m_{f}) / CASE WHEN s_{f} IS NULL OR s_{f} = 0 THEN 1 ELSE s_{f} END AS {f}" for f in MODEL_FEATURES)
+QUERY_SQL["standard_scale"] = _with(MODEL_ROWS_CTE + f""",
+train_stats AS (SELECT {_STATS} FROM assigned WHERE split = 'train')""", f"""
+SELECT customerID, split, {_SCALED} FROM assigned, train_stats""")
+_TYPES = ", ".join(
+    f"({i + 1}, '{name}', '{kind}')" for i, (name, kind) in enumerate(
+        [(c, "bigint" if c in ("SeniorCitizen", "tenure") else "double" if c == "MonthlyCharges" else "string")
+         for c in CSV_COLUMNS] + [("_ingested_at", "timestamp"), ("_source_file", "string"), ("_row_id", "bigint")]))
+QUERY_SQL["profile_types"] = f"""
+SELECT CAST(ordinal AS BIGINT) AS ordinal, column_name, data_type
+FROM (VALUES {_TYPES}) AS t(ordinal, column_name, data_type)"""
 QUERY_SQL["retention_export_job"] = QUERY_SQL["export_summary"]
 QUERY_SQL["bronze_ingest_stream"] = QUERY_SQL["bronze_ingest_job"]
 QUERY_SQL["customer_snapshot_stream"] = QUERY_SQL["customer_snapshot_merge"]
