@@ -194,6 +194,11 @@ def churn_by_internet_service(spark: SparkSession, folder: str) -> DataFrame:
     return stats.churn_rate_by(pipeline(spark, folder).engineered, "InternetService")
 
 
+def churn_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate per payment method: the billing driver behind the electronic-check feature."""
+    return stats.churn_rate_by(pipeline(spark, folder).engineered, "PaymentMethod")
+
+
 def churn_by_support_addon(spark: SparkSession, folder: str) -> DataFrame:
     return stats.churn_by_support_addon(pipeline(spark, folder).engineered)
 

@@ -335,6 +335,8 @@ GROUP BY t.table_name"""),
     "churn_by_tenure_band": _with(ENGINEERED_CTE, f"SELECT tenure_band, {_RATE} FROM engineered GROUP BY tenure_band"),
     "churn_by_internet_service": _with(ENGINEERED_CTE, f"""
 SELECT InternetService, {_RATE} FROM engineered WHERE InternetService IS NOT NULL GROUP BY InternetService"""),
+    "churn_by_payment_method": _with(ENGINEERED_CTE, f"""
+SELECT PaymentMethod, {_RATE} FROM engineered WHERE PaymentMethod IS NOT NULL GROUP BY PaymentMethod"""),
     "churn_by_support_addon": _with(ENGINEERED_CTE, f"""
 SELECT 'OnlineSecurity' AS addon, OnlineSecurity AS value, {_RATE} FROM engineered WHERE OnlineSecurity IS NOT NULL GROUP BY 2
 UNION ALL
