@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a broadcast side may hold.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
+# Largest estimated size of a broadcast side, and the per-row allowance for its
+# fixed-width columns and hash-table entry.
+BROADCAST_BYTE_LIMIT = 64 << 20
+ROW_OVERHEAD_BYTES = 64
 
 
 def broadcast_if_bounded(df: DataFrame, row_bound: int | None,
@@ -19,3 +23,17 @@ def broadcast_if_bounded(df: DataFrame, row_bound: int | None,
     if row_bound is not None and row_bound <= limit:
         return F.broadcast(df)
     return df
+
+
+def text_table_bound(df: DataFrame, text_columns, byte_limit: int = BROADCAST_BYTE_LIMIT) -> int | None:
+    """Row count of ``df`` when a broadcast of it is provably small, else None.
+
+    One aggregate reads the row count and the longest value of each text
+    column; the size bound is rows x (longest values + fixed allowance). Use it
+    for side tables whose derived tables never have more rows or wider text.
+    """
+    widths = [F.max(F.octet_length(F.col(c))).alias(c) for c in text_columns]
+    row = df.agg(F.count(F.lit(1)).alias("_rows"), *widths).first()
+    rows = int(row["_rows"])
+    width = sum(int(row[c] or 0) for c in text_columns) + ROW_OVERHEAD_BYTES
+    return rows if rows <= BROADCAST_ROW_LIMIT and rows * width <= byte_limit else None

@@ -20,6 +20,7 @@ from ..operators import features as feature_ops
 from ..operators import scores as score_ops
 from ..operators import silver as silver_ops
 from ..operators import snapshot as snapshot_ops
+from ..operators.joins import text_table_bound
 from ..session import checkpoint_root
 from ..sources import landing
 
@@ -65,9 +66,9 @@ class ChurnPipeline:
         return landing.new_applicants(self.spark, self.landing_folder)
 
     @cached_property
-    def files_bound(self) -> int:
-        """Row count of the deliveries table: bounds every per-delivery side table."""
-        return self.files.count()
+    def files_bound(self) -> int | None:
+        """Row bound of every per-delivery side table, or None when it may be too large to broadcast."""
+        return text_table_bound(self.files, ["file_name"])
 
     # Bronze
     @cached_property

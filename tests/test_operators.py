@@ -11,6 +11,7 @@ from churnwise.columns import CSV_COLUMNS, SNAPSHOT_COLUMNS
 from churnwise.functions.bands import recommended_action, risk_band
 from churnwise.functions.text import encode_yes_no, normalize_text, parse_plain_decimal
 from churnwise.operators import dashboard, features, metrics, sampling, silver, stats
+from churnwise.operators.joins import text_table_bound
 from churnwise.operators.ranking import bucketed_positions, global_positions
 
 EXAMPLE_PAIRS = [(1, 0.9), (1, 0.7), (0, 0.7), (0, 0.695), (1, 0.5), (0, 0.4), (0, 0.399), (0, 0.1)]
@@ -170,6 +171,14 @@ def test_absent_bands(spark):
     assert dashboard.filter_segments(df, bands=[]).count() == 0
 
 
+def test_broadcast_bound_counts_rows_and_text_width(spark):
+    names = spark.createDataFrame([("a.csv",), ("b" * 300 + ".csv",), (None,)], "file_name string")
+    assert text_table_bound(names, ["file_name"]) == 3
+    # three rows of at most 304 bytes plus the per-row allowance exceed a 1 KB limit
+    assert text_table_bound(names, ["file_name"], byte_limit=1024) is None
+    assert text_table_bound(names.where("false"), ["file_name"]) == 0
+
+
 def test_positions_match_a_single_window(spark):
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") * 7919 % 101).alias("score"),
                                      (F.col("id") % 3).alias("grp")).repartition(7)
