@@ -77,7 +77,8 @@ class ChurnPipeline:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        rows = bronze_ops.bronze_rows(self.files, self.lines, self.manifest, self.files_bound)
+        rows = bronze_ops.bronze_rows(self.files, self.lines, self.manifest, self.files_bound,
+                                      bronze_ops.max_line_copies(self.lines))
         return self._keep(rows).select(*BRONZE_COLUMNS)
 
     # snapshot and Silver
