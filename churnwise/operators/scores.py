@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..columns import ENGINEERED_COLUMNS, SCORE_COLUMNS
-from ..functions.bands import recommended_action, risk_band
+from ..functions.bands import HIGH_RISK_FROM, recommended_action, risk_band
 from ..functions.text import normalize_text, null_if_nan
 from .ranking import global_positions
 
@@ -67,3 +67,75 @@ def gold_scores(scored: DataFrame) -> DataFrame:
         band.alias("risk_band"),
         recommended_action(band).alias("recommended_action"),
     )
+
+
+# Score drift: population stability of each model's published scores month over month.
+DRIFT_BINS = 10           # equal-width probability bins over [0, 1]
+DRIFT_SHARE_FLOOR = 1e-4  # share used for an empty bin so the log ratio stays finite
+DRIFT_MODERATE_FROM = 0.10
+DRIFT_MAJOR_FROM = 0.25
+
+
+def score_drift(scores: DataFrame) -> DataFrame:
+    """Per model and calendar month of ``scored_at``: how its score distribution moved.
+
+    Every published score counts in the month it was made (re-scores too, since
+    drift concerns what the model emitted); null and NaN probabilities are left
+    out. The month is compared with the calendar month before it through the
+    population stability index over ten equal-width bins, plus the change in
+    mean score and in the share of High-risk scores. The first month of a model,
+    or one after a month with no scores, has null comparisons.
+
+    The bin counts are one grouped aggregate, combined within each task before
+    the shuffle, so its output is models x months rows whatever the data size;
+    the month-to-month comparison is a window over that small result.
+    """
+    p = null_if_nan(F.col("churn_probability"))
+    binned = (scores
+              .select("model_name", F.trunc(F.col("scored_at"), "month").alias("score_month"),
+                      p.alias("_p"))
+              .where(F.col("_p").isNotNull() & F.col("score_month").isNotNull())
+              .withColumn("_bin", F.greatest(F.lit(0), F.least(F.floor(F.col("_p") * DRIFT_BINS),
+                                                              F.lit(DRIFT_BINS - 1)))))
+    monthly = binned.groupBy("model_name", "score_month").agg(
+        F.count(F.lit(1)).alias("scores"),
+        F.avg("_p").alias("mean_probability"),
+        F.avg((F.col("_p") >= F.lit(HIGH_RISK_FROM)).cast("double")).alias("high_risk_share"),
+        F.array(*[F.sum((F.col("_bin") == b).cast("long")) for b in range(DRIFT_BINS)]).alias("_bins"),
+    )
+    # Lag over the aggregate (models x months rows) reuses the one scan; the
+    # previous row only counts when it is the calendar month right before.
+    by_model = Window.partitionBy("model_name").orderBy("score_month")
+    is_prev = F.lag("score_month").over(by_model) == F.add_months(F.col("score_month"), -1)
+
+    def before(name):
+        return F.when(is_prev, F.lag(name).over(by_model))
+
+    both = monthly.select(
+        "*",
+        before("scores").alias("prev_scores"),
+        before("mean_probability").alias("prev_mean_probability"),
+        before("high_risk_share").alias("prev_high_risk_share"),
+        before("_bins").alias("_prev_bins"),
+    )
+
+    def share(counts, total):
+        return F.transform(counts, lambda c: F.greatest(c / total, F.lit(DRIFT_SHARE_FLOOR)))
+
+    terms = F.zip_with(share(F.col("_bins"), F.col("scores")),
+                       share(F.col("_prev_bins"), F.col("prev_scores")),
+                       lambda cur, old: (cur - old) * F.log(cur / old))
+    psi = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
+    return both.select(
+        "model_name", "score_month", "scores", "mean_probability", "high_risk_share",
+        "prev_scores", "prev_mean_probability",
+        (F.col("mean_probability") - F.col("prev_mean_probability")).alias("mean_change"),
+        (F.col("high_risk_share") - F.col("prev_high_risk_share")).alias("high_risk_share_change"),
+        psi.alias("psi"),
+    ).withColumn(
+        "drift_level",
+        F.when(F.col("psi").isNull(), F.lit(None).cast("string"))
+        .when(F.col("psi") >= F.lit(DRIFT_MAJOR_FROM), F.lit("major"))
+        .when(F.col("psi") >= F.lit(DRIFT_MODERATE_FROM), F.lit("moderate"))
+        .otherwise(F.lit("stable")),
+    )

@@ -250,6 +250,11 @@ def current_churn_scores(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline(spark, folder).current_scores
 
 
+def score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month stability of each model's published scores (PSI, mean and High-share change)."""
+    return scores.score_drift(pipeline(spark, folder).scores_raw)
+
+
 def score_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline(spark, folder).scored_bands
 

@@ -272,6 +272,46 @@ FROM long_form JOIN loads k USING (file_id)
 WHERE k.lines > 0 AND nulls / _lines * 100.0 > 50""")
 
 
+# Month-over-month population stability of each model's scores: ten equal-width
+# bins, empty bins floored at a 1e-4 share, levels at 0.10 (moderate) and 0.25 (major).
+_SCORE_DRIFT = """
+WITH s AS (
+  SELECT model_name, CAST(date_trunc('month', timezone('UTC', scored_at)) AS DATE) AS score_month,
+         churn_probability AS p
+  FROM churn_scores
+  WHERE churn_probability IS NOT NULL AND NOT isnan(churn_probability) AND scored_at IS NOT NULL
+), m AS (
+  SELECT model_name, score_month, CAST(count(*) AS BIGINT) AS scores, avg(p) AS mean_probability,
+         avg(CASE WHEN p >= 0.7 THEN 1.0 ELSE 0.0 END) AS high_risk_share
+  FROM s GROUP BY model_name, score_month
+), b AS (
+  SELECT model_name, score_month, greatest(0, least(CAST(floor(p * 10) AS BIGINT), 9)) AS bin, count(*) AS n
+  FROM s GROUP BY ALL
+), grid AS (
+  SELECT model_name, score_month, scores, unnest(range(10)) AS bin FROM m
+), shares AS (
+  SELECT g.model_name, g.score_month, g.bin, greatest(coalesce(b.n, 0) / g.scores, 1e-4) AS share
+  FROM grid g LEFT JOIN b
+    ON b.model_name IS NOT DISTINCT FROM g.model_name AND b.score_month = g.score_month AND b.bin = g.bin
+), psi AS (
+  SELECT c.model_name, c.score_month, sum((c.share - o.share) * ln(c.share / o.share)) AS psi
+  FROM shares c JOIN shares o
+    ON o.model_name IS NOT DISTINCT FROM c.model_name AND o.bin = c.bin
+   AND o.score_month = CAST(c.score_month - INTERVAL 1 MONTH AS DATE)
+  GROUP BY c.model_name, c.score_month
+)
+SELECT m.model_name, m.score_month, m.scores, m.mean_probability, m.high_risk_share,
+       o.scores AS prev_scores, o.mean_probability AS prev_mean_probability,
+       m.mean_probability - o.mean_probability AS mean_change,
+       m.high_risk_share - o.high_risk_share AS high_risk_share_change,
+       psi.psi,
+       CASE WHEN psi.psi IS NULL THEN NULL WHEN psi.psi >= 0.25 THEN 'major'
+            WHEN psi.psi >= 0.10 THEN 'moderate' ELSE 'stable' END AS drift_level
+FROM m
+LEFT JOIN m o ON o.model_name IS NOT DISTINCT FROM m.model_name AND o.score_month = CAST(m.score_month - INTERVAL 1 MONTH AS DATE)
+LEFT JOIN psi ON psi.model_name IS NOT DISTINCT FROM m.model_name AND psi.score_month = m.score_month
+"""
+
 QUERY_SQL = {
     "bronze_ingest_job": _with(BRONZE_CTE, f"SELECT {_BRONZE_COLS} FROM bronze"),
     "ingestion_audit_log": _with(LOADS_CTE, """
@@ -344,6 +384,7 @@ SELECT 'TechSupport' AS addon, TechSupport AS value, {_RATE} FROM engineered WHE
     "charges_box_by_churn": _box(ENGINEERED_CTE, "Churn"),
     "correlation_matrix": _correlation(),
     "current_churn_scores": _with(SCORES_CTE, "SELECT * FROM current_scores"),
+    "score_drift": _SCORE_DRIFT,
     "score_risk_bands": _with(SCORES_CTE, "SELECT customerID, model_name, churn_probability, risk_band, recommended_action FROM bands"),
     "scores_with_features": _with(FILTERED_CTE, "SELECT * FROM scored_features"),
     "retention_view": _with(FILTERED_CTE, """

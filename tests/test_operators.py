@@ -247,3 +247,58 @@ def test_plans_have_no_python_udfs(spark, data_dir, capsys, name):
     assert "Physical Plan" in plan
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert marker not in plan
+
+
+def brute_force_drift(rows):
+    """Score drift computed in plain Python from (model, month, probability) rows."""
+    import math
+    months = {}
+    for model, ts, p in rows:
+        if p is None or p != p or ts is None:
+            continue
+        months.setdefault((model, datetime.date(ts.year, ts.month, 1)), []).append(p)
+
+    def summary(ps):
+        counts = [0] * 10
+        for p in ps:
+            counts[max(0, min(math.floor(p * 10), 9))] += 1
+        shares = [max(c / len(ps), 1e-4) for c in counts]
+        return len(ps), sum(ps) / len(ps), sum(p >= 0.7 for p in ps) / len(ps), shares
+
+    out = {}
+    for (model, month), ps in months.items():
+        n, mean, high, shares = summary(ps)
+        prev_month = datetime.date(month.year - (month.month == 1), (month.month - 2) % 12 + 1, 1)
+        prev = months.get((model, prev_month))
+        psi = None
+        if prev:
+            _, _, _, old = summary(prev)
+            psi = sum((c - o) * math.log(c / o) for c, o in zip(shares, old))
+        out[(model, month)] = (n, mean, high, psi)
+    return out
+
+
+def test_score_drift_matches_brute_force(spark):
+    from churnwise.operators.scores import score_drift
+    ts = datetime.datetime
+    rows = [
+        ("m1", ts(2025, 12, 3), 0.05), ("m1", ts(2025, 12, 9), 0.75), ("m1", ts(2025, 12, 31, 23, 59), 1.0),
+        ("m1", ts(2026, 1, 1), 0.05), ("m1", ts(2026, 1, 2), 0.05), ("m1", ts(2026, 1, 2), float("nan")),
+        ("m1", ts(2026, 1, 5), None), ("m1", None, 0.3),
+        # a month with no scores breaks the comparison for the month after it
+        ("m1", ts(2026, 3, 1), 0.69999), ("m1", ts(2026, 3, 1), 0.7),
+        ("m2", ts(2026, 1, 10), 0.0), ("m2", ts(2026, 2, 10), 0.99), ("m2", ts(2026, 2, 11), 0.99),
+        (None, ts(2026, 1, 1), 0.4), (None, ts(2026, 2, 1), 0.41),
+    ]
+    schema = "model_name string, scored_at timestamp, churn_probability double"
+    got = {(r.model_name, r.score_month): r for r in score_drift(spark.createDataFrame(rows, schema)).collect()}
+    want = brute_force_drift(rows)
+    assert set(got) == set(want)
+    for key, (n, mean, high, psi) in want.items():
+        r = got[key]
+        assert (r.scores, r.mean_probability, r.high_risk_share) == (n, pytest.approx(mean), pytest.approx(high))
+        if psi is None:
+            assert r.psi is None and r.drift_level is None and r.prev_scores is None
+        else:
+            assert r.psi == pytest.approx(psi)
+            assert r.drift_level == ("major" if psi >= 0.25 else "moderate" if psi >= 0.10 else "stable")
