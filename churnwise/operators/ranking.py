@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def bucketed_positions(df: DataFrame, partition_cols: list[str], bucket: Column,
                        order_cols: list[Column], weight: Column | None = None,
@@ -43,17 +45,19 @@ def global_positions(df: DataFrame, order_cols: list[Column], out: str = "positi
     """Add ``out``: 1-based position of each row in a total order over the whole frame.
 
     The frame is range-partitioned and sorted by ``order_cols`` (which must break
-    every tie); each sorted partition knows its own row numbers, and the sizes of
-    the earlier partitions, one row per partition, give the offset.
+    every tie), and each row gets its partition and its place there. That frame is
+    stored before anything reads it: range bounds are sampled again whenever a sort
+    runs again, so sizes and rows taken from two runs would not fit together. The
+    sizes of the earlier partitions, one row per partition, give the offset.
     """
-    ordered = df.orderBy(*order_cols)
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id())
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    checkpoint_root(df.sparkSession)
+    tagged = df.orderBy(*order_cols).withColumn("_mono", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_mono", 33)
+    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     # one row per partition of the sorted frame: always small enough to broadcast
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    in_part = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    numbered = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    in_part = F.col("_mono") - F.shiftleft(F.col("_part"), 33)
     return numbered.withColumn(out, (F.col("_offset") + in_part + 1).cast("bigint")).drop(
         "_part", "_mono", "_offset")

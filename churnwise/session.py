@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC timestamps, adaptive execution,
 # and no web UI.
@@ -69,3 +70,29 @@ def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    This cuts the lineage and fixes values that a second evaluation could change;
+    later readers prune columns and push filters down, and no executor's loss
+    loses rows.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package's modules to the executors, once a session.
+
+    Python functions that run in tasks need them there, and an executor may not
+    have the package installed or on its path.
+    """
+    sc = spark.sparkContext
+    if not getattr(sc, "_churnwise_shared", False):
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="churnwise-"), "churnwise_package")
+        sc.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        sc._churnwise_shared = True
