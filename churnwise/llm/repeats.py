@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .texts import hash_words, window_hashes
 
-CHUNK_BYTES = 24 << 20  # text whose windows are reduced at once in a task
+CHUNK_BYTES = 10 << 20  # text whose windows are reduced at once in a task
 GROUP_BYTES = 8 << 20  # text whose windows meet in one counting task, on average
 MIN_GROUPS = 64
 PACKED = "part int, docs int, windows int, data binary"
