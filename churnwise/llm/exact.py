@@ -58,10 +58,13 @@ def _rank_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def name_keys(rows: DataFrame) -> DataFrame:
     """Replace ``key`` by ``name``: the rank of its content among all distinct keys.
 
-    Sorting also by row spreads a frequent key over partitions. A partition that
-    starts with the key that the one before ended with goes on with its name.
+    Keys are sorted by their digest, which keeps the sampled range bounds short;
+    names come from comparing the keys themselves. Sorting also by row spreads a
+    frequent key over partitions. A partition that starts with the key that the
+    one before ended with goes on with its name.
     """
-    ranked = stored(rows.orderBy("key", "row", "pos").mapInArrow(_rank_sorted, RANKED), "block-names")
+    sorted_rows = rows.withColumn("digest", F.unhex(F.sha2("key", 256))).orderBy("digest", "row", "pos")
+    ranked = stored(sorted_rows.drop("digest").mapInArrow(_rank_sorted, RANKED), "block-names")
     parts = ranked.where(F.col("edge").isNotNull()).groupBy("part").agg(
         F.min_by("edge", "rank").alias("head"), F.max_by("edge", "rank").alias("tail"),
         (F.max("rank") + 1).alias("keys"))

@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -32,8 +32,8 @@ SKETCH = "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>, bi
 # Sketches hold two bits of each place. Similarity 0.8 leaves 19 of 128 places unequal in these
 # bits on average, with a standard deviation of 4; beyond this many the sets are not compared.
 UNEQUAL_PLACES = 44
-# Members of a bucket that the others are compared with in the second round.
-CENTRES = 12
+# Rows of one block when a component is compared with the documents around it.
+BLOCK_ROWS = 1024
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -119,6 +119,51 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
     return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
+def _links_around(table: pa.Table, words: int, percent: int) -> pa.Table:
+    """Links of the outer documents of a block pair with its other rows, one for each component reached."""
+    ids, parts, outer = (table.column(n).to_numpy() for n in ("doc_id", "component", "outer"))
+    sets = [shingle_set(t, words) for t in table.column("text").to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
+    order, begins = np.argsort(number, kind="stable"), np.concatenate(([0], np.cumsum(sizes)))
+    holders = np.repeat(np.arange(len(sets)), sizes)[order]
+    cuts = np.searchsorted(number[order], np.arange(len(shingles) + 1))
+    found: dict[tuple[int, int], int] = {}
+    for row in np.flatnonzero(outer):
+        shared = np.bincount(np.concatenate([holders[cuts[n]:cuts[n + 1]] for n in number[begins[row]:begins[row + 1]]]),
+                             minlength=len(sets))
+        near = (100 * shared >= percent * (sizes[row] + sizes - shared)) & (parts != parts[row])
+        found |= {(int(ids[row]), int(parts[n])): int(ids[n]) for n in np.flatnonzero(near)}
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array(found.values(), pa.int64())})
+
+
+def links_between(members: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join components which meet in a bucket, found by comparing all that the first round left open.
+
+    A bucket's centre names its main component. Documents of other components in
+    the bucket are compared with all documents of the main one and with each
+    other, in pairs of blocks of ``BLOCK_ROWS`` rows.
+    """
+    labelled = members.join(labels, "doc_id")
+    mains = labelled.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"), "component")).alias("top")).select(
+        "bucket", F.col("top.component").alias("main"))
+    # the centre has been compared with every member, so a pair leaves nothing open
+    outer = labelled.where("members > 2").join(mains, "bucket").where("component != main").select(
+        "main", "doc_id", "component").distinct()
+    outer = stored(outer.withColumn("outer", F.lit(True)), "outer")
+    inner = labels.join(outer.select(F.col("main").alias("component")).distinct(), "component").select(
+        F.col("component").alias("main"), "doc_id", "component", F.lit(False).alias("outer"))
+    rows = outer.unionByName(inner)
+    blocks = rows.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    spread = rows.join(blocks, "main").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    pairs = spread.select("main", "doc_id", "component", "outer", F.least("own", "other").alias("low"),
+                          F.greatest("own", "other").alias("high")).join(texts, "doc_id")
+    return stored(pairs.groupBy("main", "low", "high").applyInArrow(
+        lambda table: _links_around(table, words, percent), "a bigint, b bigint"), "links")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
@@ -126,13 +171,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     Documents are linked when their sets of ``words``-word shingles (of the whole
     text if it has fewer words) have a Jaccard similarity of ``percent`` / 100 or
     more. ``component_id`` is the smallest id that links reach; that document is
-    the one kept. Documents with equal sets count as one. In each bucket the
-    member that shares most buckets with others, the centre, is compared with all
-    members; members that stay apart are then compared with more centres, so a
-    bucket of n members costs a multiple of n comparisons and small buckets are
-    compared in full. Null, empty and blank texts are linked with nothing. Rows
-    without an id are left out; of rows that repeat an id, the one with the most
-    shingles counts. Other columns are not read.
+    the one kept. Documents with equal sets count as one. First the member of
+    each bucket that meets most others, its centre, is compared with all members;
+    that joins most copies of a text at one comparison each. Then documents that
+    are not with their centre are compared with all that are, so every pair that
+    shares a bucket is linked, or compared, or joined through others. Null, empty
+    and blank texts are linked with nothing. Rows without an id are left out; rows
+    that repeat an id are one document, linked through each of its texts and
+    reported with its largest set. Other columns are not read.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
@@ -144,28 +190,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(entries.join(shared, "bucket"), "buckets")
     rank = members.groupBy("doc_id").agg(F.sum("members").alias("met"))
-    members = stored(members.select("doc_id", "bucket").join(rank, "doc_id"), "members")
+    members = stored(members.join(rank, "doc_id"), "members")
 
     centres = members.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"))).alias("top"))
     pairs = members.join(centres.select("bucket", (-F.col("top.col2")).alias("b")), "bucket").where("doc_id != b").select(
         F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
     links = confirmed(pairs, nodes, texts, words, percent)
-    found = components(links)
-
-    # members that are not yet with their bucket's centre, against the next centres and one another
-    labelled = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    mixed = labelled.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"), "component")).alias("top"),
-                                          F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_ = stored(labelled.join(mixed.select("bucket", F.col("top.component").alias("main")), "bucket").withColumn(
-        "apart", F.col("component") != F.col("main")), "open-buckets")
-    order = Window.partitionBy("bucket", "apart").orderBy(F.desc("met"), "doc_id")
-    tops = open_.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES).select(
-        "bucket", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    more = open_.where("apart").join(tops, "bucket").where("component != component_b").select(
-        F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(confirmed(more, nodes, texts, words, percent))
-    found = components(links)
+    found = components(links).withColumnRenamed("node", "doc_id")
+    labels = stored(rank.join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component")), "labels")
+    found = components(links.unionByName(links_between(members, labels, texts, words, percent)))
 
     label = sets.join(found, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
     rows = drawn.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "same")).alias("own"))
