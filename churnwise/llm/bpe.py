@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 # How the vocabulary's texts are split into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for text of ASCII characters only, which is most of it.
+ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 # A space that may belong to a longer run of white space, where cutting at it would change words.
 OPEN_SPACE = re.compile(r" (?:\s|\Z)")
 CACHE_ENTRIES = 1_000_000  # in each of an automaton's caches
@@ -65,6 +67,7 @@ class TokenAutomaton:
         for label in self.arcs:
             self.reaches[label[:3]] = max(len(label), self.reaches.get(label[:3], 0))
         self.splitter = regex.compile(WORD_PATTERN)
+        self.ascii_splitter = re.compile(ASCII_PATTERN, re.ASCII)
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
@@ -131,7 +134,7 @@ class TokenAutomaton:
     def _piece(self, piece: str) -> bytes:
         """Packed ids of text that starts and ends between words."""
         known, packed = self.words, []
-        for word in self.splitter.findall(piece):
+        for word in (self.ascii_splitter if piece.isascii() else self.splitter).findall(piece):
             ids = known.get(word)
             if ids is None:
                 ids = struct.pack(f"<{len(path)}I", *path) if (path := self.encode_word(word.encode())) else b""

@@ -13,11 +13,10 @@ places of a band meet in a bucket, and links are confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -28,11 +27,8 @@ PLACES = 128
 BAND_PLACES = 4  # 32 bands: two documents of similarity 0.8 share no bucket once in 10**7 times
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 ROUND_SEEDS = mix(np.arange(1, 2 * PLACES + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
-SKETCH = "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>, bits array<bigint>"
-# Sketches hold two bits of each place. Similarity 0.8 leaves 19 of 128 places unequal in these
-# bits on average, with a standard deviation of 4; beyond this many the sets are not compared.
-UNEQUAL_PLACES = 44
-# Rows of one block when a component is compared with the documents around it.
+SKETCH = "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>"
+# Documents of a group that are compared with each other in one task.
 BLOCK_ROWS = 1024
 
 
@@ -60,12 +56,8 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return places
 
 
-def _bits(values: np.ndarray, shift: int) -> np.ndarray:
-    return np.packbits((values >> np.uint64(shift)).astype(np.uint8) & 1).view(np.int64)
-
-
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``SKETCH`` for documents ``doc_id, text`` (bytes); without words only the first two columns count."""
+    """``SKETCH`` for documents ``doc_id, text`` (bytes); the last two columns are null without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(PLACES // BAND_PLACES, dtype=np.uint64) + np.uint64(77))
         for batch in batches:
@@ -73,95 +65,64 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 shingles = shingle_set(text, words)
                 if not len(shingles):
-                    rows.append((doc, 0, None, None, None))
+                    rows.append((doc, 0, None, None))
                     continue
-                places = mix(sketch(shingles))
-                bands = window_hashes(places, BAND_PLACES)[::BAND_PLACES] ^ seeds
+                bands = window_hashes(mix(sketch(shingles)), BAND_PLACES)[::BAND_PLACES] ^ seeds
                 same = np.array([len(shingles), mix(shingles).sum(), mix(shingles ^ seeds[0]).sum()], np.uint64)
-                rows.append((doc, len(shingles), same.tobytes(), bands.view(np.int64),
-                             np.concatenate([_bits(places, 3), _bits(places, 40)])))
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                rows.append((doc, len(shingles), same.tobytes(), bands.view(np.int64)))
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                             names=["doc_id", "n_shingles", "same", "bands", "bits"]) if rows else batch
+                                             names=["doc_id", "n_shingles", "same", "bands"]) if rows else batch
     return docs.mapInArrow(run, SKETCH)
 
 
-def _unequal(a: Column, b: Column) -> Column:
-    """Places whose two bits differ between two sketches."""
-    half = PLACES // 64
-    return sum(F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + half].bitwiseXOR(b[i + half]))) for i in range(half))
-
+def _links_in_group(table: pa.Table, words: int, percent: int) -> pa.Table:
+    """Links that connect the similar documents of a group, none of them between connected ones.
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    Sizes and sketches rule out most pairs; the others are compared in full.
+    The centre is compared with all others first. Documents that stay apart are
+    then compared with all.
     """
-    def end(name: str) -> DataFrame:
-        return nodes.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
-
-    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    likely = stored(pairs.join(end("a"), "a").join(end("b"), "b").where(
-        (100 * small >= percent * large) & (_unequal(F.col("bits_a"), F.col("bits_b")) <= UNEQUAL_PLACES)).select("a", "b"), "pairs")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lru_cache(512)(lambda text: shingle_set(text, words))
-        for batch in batches:
-            keep = []
-            for one, two in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                one, two = known(one), known(two)
-                shared = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(one) + len(two) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    both = (likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint"), "links")
-
-
-def _links_around(table: pa.Table, words: int, percent: int) -> pa.Table:
-    """Links of the outer documents of a block pair with its other rows, one for each component reached."""
-    ids, parts, outer = (table.column(n).to_numpy() for n in ("doc_id", "component", "outer"))
+    table = table.sort_by([("centre", "descending"), ("doc_id", "ascending")])
+    ids = table.column("doc_id").to_pylist()
     sets = [shingle_set(t, words) for t in table.column("text").to_pylist()]
     sizes = np.array([len(s) for s in sets])
     shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
     order, begins = np.argsort(number, kind="stable"), np.concatenate(([0], np.cumsum(sizes)))
     holders = np.repeat(np.arange(len(sets)), sizes)[order]
     cuts = np.searchsorted(number[order], np.arange(len(shingles) + 1))
-    found: dict[tuple[int, int], int] = {}
-    for row in np.flatnonzero(outer):
+    part, links = np.arange(len(sets)), []
+    for row in range(len(sets)):
+        if row and part[row] == part[0]:
+            continue
         shared = np.bincount(np.concatenate([holders[cuts[n]:cuts[n + 1]] for n in number[begins[row]:begins[row + 1]]]),
                              minlength=len(sets))
-        near = (100 * shared >= percent * (sizes[row] + sizes - shared)) & (parts != parts[row])
-        found |= {(int(ids[row]), int(parts[n])): int(ids[n]) for n in np.flatnonzero(near)}
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array(found.values(), pa.int64())})
+        near = np.flatnonzero(100 * shared >= percent * (sizes[row] + sizes - shared))
+        reached, first = np.unique(part[near], return_index=True)
+        links += [(ids[row], ids[near[i]]) for other, i in zip(reached, first) if other != part[row]]
+        part[np.isin(part, reached)] = min(reached.min(), part[row])
+    a, b = zip(*links) if links else ([], [])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def links_between(members: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links that join components which meet in a bucket, found by comparing all that the first round left open.
+def confirmed_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar documents which share a ``bucket``.
 
-    A bucket's centre names its main component. Documents of other components in
-    the bucket are compared with all documents of the main one and with each
-    other, in pairs of blocks of ``BLOCK_ROWS`` rows.
+    A bucket belongs to its centre, the member that meets most others in all its
+    buckets, and a centre's buckets form one group. Groups of more than
+    ``BLOCK_ROWS`` documents are compared in pairs of blocks, each with the centre.
     """
-    labelled = members.join(labels, "doc_id")
-    mains = labelled.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"), "component")).alias("top")).select(
-        "bucket", F.col("top.component").alias("main"))
-    # the centre has been compared with every member, so a pair leaves nothing open
-    outer = labelled.where("members > 2").join(mains, "bucket").where("component != main").select(
-        "main", "doc_id", "component").distinct()
-    outer = stored(outer.withColumn("outer", F.lit(True)), "outer")
-    inner = labels.join(outer.select(F.col("main").alias("component")).distinct(), "component").select(
-        F.col("component").alias("main"), "doc_id", "component", F.lit(False).alias("outer"))
-    rows = outer.unionByName(inner)
-    blocks = rows.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    spread = rows.join(blocks, "main").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    pairs = spread.select("main", "doc_id", "component", "outer", F.least("own", "other").alias("low"),
-                          F.greatest("own", "other").alias("high")).join(texts, "doc_id")
-    return stored(pairs.groupBy("main", "low", "high").applyInArrow(
-        lambda table: _links_around(table, words, percent), "a bigint, b bigint"), "links")
+    top = members.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"))).alias("top"))
+    rows = stored(members.join(top, "bucket").select((-F.col("top.col2")).alias("group"), "doc_id").distinct(), "groups")
+    sizes = rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    numbers = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    own, centre = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("doc_id") == F.col("group")
+    with_own = F.transform(numbers, lambda n: F.struct(F.least(own, n).alias("low"), F.greatest(own, n).alias("high")))
+    every = F.flatten(F.transform(numbers, lambda i: F.transform(
+        F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("low"), j.alias("high")))))
+    placed = rows.join(sizes, "group").select("group", "doc_id", centre.alias("centre"),
+                                              F.explode(F.when(centre, every).otherwise(with_own)).alias("cell"))
+    return stored(placed.join(texts, "doc_id").groupBy("group", "cell").applyInArrow(
+        lambda table: _links_in_group(table.select(["doc_id", "centre", "text"]), words, percent), "a bigint, b bigint"), "links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -171,11 +132,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     Documents are linked when their sets of ``words``-word shingles (of the whole
     text if it has fewer words) have a Jaccard similarity of ``percent`` / 100 or
     more. ``component_id`` is the smallest id that links reach; that document is
-    the one kept. Documents with equal sets count as one. First the member of
-    each bucket that meets most others, its centre, is compared with all members;
-    that joins most copies of a text at one comparison each. Then documents that
-    are not with their centre are compared with all that are, so every pair that
-    shares a bucket is linked, or compared, or joined through others. Null, empty
+    the one kept. Documents with equal sets count as one. All pairs that share a
+    bucket are compared on their full sets unless others connect them. Null, empty
     and blank texts are linked with nothing. Rows without an id are left out; rows
     that repeat an id are one document, linked through each of its texts and
     reported with its largest set. Other columns are not read.
@@ -192,14 +150,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     rank = members.groupBy("doc_id").agg(F.sum("members").alias("met"))
     members = stored(members.join(rank, "doc_id"), "members")
 
-    centres = members.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"))).alias("top"))
-    pairs = members.join(centres.select("bucket", (-F.col("top.col2")).alias("b")), "bucket").where("doc_id != b").select(
-        F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-    links = confirmed(pairs, nodes, texts, words, percent)
-    found = components(links).withColumnRenamed("node", "doc_id")
-    labels = stored(rank.join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("component")), "labels")
-    found = components(links.unionByName(links_between(members, labels, texts, words, percent)))
+    found = components(confirmed_links(members, texts, words, percent))
 
     label = sets.join(found, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
     rows = drawn.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "same")).alias("own"))
