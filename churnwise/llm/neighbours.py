@@ -89,6 +89,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, id_col: str
     known, asked = usable(vectors), usable(queries)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     rows, longest = known.agg(F.count(F.lit(1)), F.sqrt(F.max(square))).first()
+    if not rows:
+        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas()["vector"]
     blocks, query_blocks = -(-rows // BLOCK_VECTORS) or 1, -(-asked.count() // BLOCK_QUERIES) or 1
     points = np.array(sample.tolist(), dtype=np.float64).reshape(len(sample), -1)
