@@ -140,37 +140,30 @@ def training_frames(pipe: ChurnPipeline):
     return assigned
 
 
-def churn_model_training(pipe: ChurnPipeline, store: TableStore, settings=None,
-                         parallelism: int | None = None,
-                         assigned: DataFrame | None = None, baseline=None) -> tuple[DataFrame, list]:
-    """Fit the baseline and the tuned model, save both, report hold-out metrics.
-
-    Returns the two-row metric table and the grid rows of the tuning run.
-    """
-    from ..operators import metrics
-    spark = pipe.spark
-    assigned = assigned if assigned is not None else training_frames(pipe)
+def tune_model(store: TableStore, assigned: DataFrame, settings=None):
+    """Choose the booster's setting, fit it on all train rows, and save the model and the grid."""
     train = assigned.where(F.col("split") == "train")
-    test = assigned.where(F.col("split") == "test")
-    weight = sampling.class_weight_value(train)
-    parallelism = parallelism or spark.sparkContext.defaultParallelism
-    if baseline is None:
-        baseline = model_ops.fit_model(train, weight, **BASELINE_KW)
-    grid_rows, best, tuned = model_ops.grid_search(train, weight, settings=settings, parallelism=parallelism)
+    grid_rows, _, tuned = model_ops.grid_search(train, sampling.class_weight_value(train), settings=settings)
     tuned.write().overwrite().save(store.path(MODEL_FOLDER))
-    baseline.write().overwrite().save(store.path(BASELINE_MODEL_FOLDER))
     grid_schema = T.StructType([
         T.StructField("n_trees", T.LongType()), T.StructField("max_depth", T.LongType()),
         T.StructField("learning_rate", T.DoubleType()), T.StructField("mean_auc", T.DoubleType()),
         T.StructField("chosen", T.BooleanType()),
     ])
-    store.overwrite("model_grid", spark.createDataFrame(grid_rows, grid_schema))
+    store.overwrite("model_grid", store.spark.createDataFrame(grid_rows, grid_schema))
+    return tuned
+
+
+def churn_model_training(store: TableStore, assigned: DataFrame, baseline, tuned) -> DataFrame:
+    """Save the baseline beside the tuned model and report the hold-out metrics of both."""
+    from ..operators import metrics
+    baseline.write().overwrite().save(store.path(BASELINE_MODEL_FOLDER))
+    test = assigned.where(F.col("split") == "test")
     pairs = None
     for name, fitted in (("baseline", baseline), ("tuned", tuned)):
         scored = model_ops.predict(fitted, test, keep=("customerID", "Churn")).withColumn("model", F.lit(name))
         pairs = scored if pairs is None else pairs.unionByName(scored)
-    report = metrics.model_comparison(pairs, group="model")
-    return report, grid_rows
+    return metrics.model_comparison(pairs, group="model")
 
 
 def load_model(store: TableStore, folder: str = MODEL_FOLDER):

@@ -442,28 +442,21 @@ def train_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return model_ops.predict(_baseline(spark, folder), test, keep=("customerID", "split"))
 
 
-def _training(spark, folder):
-    return _once(spark, folder, "training",
-                 lambda: jobs.churn_model_training(pipeline(spark, folder), store(spark, folder),
-                                                   assigned=_assigned(spark, folder),
-                                                   baseline=_baseline(spark, folder)))
+def _model(spark, folder):
+    """The tuned model as it was fitted; it is saved as well."""
+    return _once(spark, folder, "model", lambda: jobs.tune_model(store(spark, folder), _assigned(spark, folder)))
 
 
 def churn_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    report, _ = _training(spark, folder)
-    return report
+    return _once(spark, folder, "training", lambda: jobs.churn_model_training(
+        store(spark, folder), _assigned(spark, folder), _baseline(spark, folder), _model(spark, folder)))
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    _training(spark, folder)
+    _model(spark, folder)
     return store(spark, folder).read("model_grid")
 
 
-def _model(spark, folder):
-    _training(spark, folder)
-    return _once(spark, folder, "model", lambda: jobs.load_model(store(spark, folder)))
-
-
 def predict(spark: SparkSession, folder: str) -> DataFrame:
     return model_ops.predict(_model(spark, folder), _assigned(spark, folder), keep=("customerID", "split"))
 
@@ -471,9 +464,7 @@ def predict(spark: SparkSession, folder: str) -> DataFrame:
 def model_persistence(spark: SparkSession, folder: str) -> DataFrame:
     """Score with the fitted model, save it, reload it in a new session and score again."""
     from pyspark.ml import PipelineModel
-    _training(spark, folder)
-    s = store(spark, folder)
-    fitted = jobs.load_model(s)
+    s, fitted = store(spark, folder), _model(spark, folder)
     target = s.path("models/persistence_check")
     fitted.write().overwrite().save(target)
     rows_path = s.path("model_input_rows")

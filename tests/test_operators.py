@@ -302,3 +302,12 @@ def test_score_drift_matches_brute_force(spark):
         else:
             assert r.psi == pytest.approx(psi)
             assert r.drift_level == ("major" if psi >= 0.25 else "moderate" if psi >= 0.10 else "stable")
+
+
+def test_global_positions_number_every_row_that_is_read(spark):
+    from churnwise.operators.ranking import global_positions
+    rows = spark.range(200_000).select("id", F.rand(5).alias("score"), *[F.repeat(F.lit("x"), 200).alias(f"wide{i}") for i in range(3)])
+    found = global_positions(rows, [F.desc("score"), F.col("id")]).select("position", "score", "wide0").toPandas()
+    found = found.sort_values("position")
+    assert found["position"].tolist() == list(range(1, 200_001))
+    assert found["score"].is_monotonic_decreasing
