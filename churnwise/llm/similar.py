@@ -121,7 +121,8 @@ def confirmed_links(members: DataFrame, texts: DataFrame, words: int, percent: i
         F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("low"), j.alias("high")))))
     placed = rows.join(sizes, "group").select("group", "doc_id", centre.alias("centre"),
                                               F.explode(F.when(centre, every).otherwise(with_own)).alias("cell"))
-    return stored(placed.join(texts, "doc_id").groupBy("group", "cell").applyInArrow(
+    # a merge join at every size: the group rows grow with the input, so they are never copied to all tasks
+    return stored(placed.join(texts.hint("merge"), "doc_id").groupBy("group", "cell").applyInArrow(
         lambda table: _links_in_group(table.select(["doc_id", "centre", "text"]), words, percent), "a bigint, b bigint"), "links")
 
 
