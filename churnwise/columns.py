@@ -37,6 +37,13 @@ BRONZE_SCHEMA = T.StructType(
 )
 SNAPSHOT_COLUMNS = BRONZE_COLUMNS + ["_extracted_at"]
 
+# A delivered line as it lands: its delivery, its place there and the cells.
+EXTRACT_LINE_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    *[f for f in BRONZE_SCHEMA if f.name in CSV_COLUMNS],
+])
+
 # Columns of the audit log appended once per successful Bronze load.
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),

@@ -7,24 +7,26 @@ append-only, gains one row per load).
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..columns import EXPORT_COLUMNS, SNAPSHOT_COLUMNS
+from ..columns import AUDIT_SCHEMA, BRONZE_SCHEMA, EXPORT_COLUMNS, SNAPSHOT_COLUMNS
 from ..operators import bronze as bronze_ops
 from ..operators import dashboard, sampling, scores
 from ..operators import features as feature_ops
 from ..operators import model as model_ops
 from ..operators import silver as silver_ops
 from ..operators import snapshot as snapshot_ops
-from ..functions.text import customer_key
 from ..sources.tables import TableStore, read_csv_export, write_single_csv
 from .keyed import read_keyed, upsert_newest
 from .pipeline import DEFAULT_MODEL, ChurnPipeline
 
+log = logging.getLogger(__name__)
+
 AUDIT_TABLE = "bronze_ingestion_log"
 SNAPSHOT_TABLE = "customer_snapshot"
 ENGINEERED_TABLE = "silver_features_engineered"
@@ -41,13 +43,18 @@ class LoadValidationError(ValueError):
 def bronze_ingest_job(pipe: ChurnPipeline, store: TableStore) -> DataFrame:
     """Validate every delivery, replace Bronze with the kept loads, append audit rows.
 
-    Loads without lines are rejected and neither written nor logged. Columns
-    that are more than half null in a load are reported as warnings (returned
-    by :func:`high_null_warnings`) and never stop the load.
+    Both tables are declared first. Loads without lines are rejected and neither
+    written nor logged. Columns that are more than half null in a load are logged
+    as warnings (:func:`high_null_warnings` lists them by load) and never stop it.
     """
+    store.create_if_absent(bronze_ops.BRONZE_TABLE, BRONZE_SCHEMA)
+    store.create_if_absent(AUDIT_TABLE, AUDIT_SCHEMA)
     manifest = pipe.manifest
     if manifest.where("passed").isEmpty():
         raise LoadValidationError("no delivery has the required columns and at least one line")
+    # at most one row per column
+    for row in high_null_warnings(pipe).groupBy("column_name").agg(F.count(F.lit(1)).alias("loads")).collect():
+        log.warning("column %s is more than half null in %d loads", row["column_name"], row["loads"])
     store.write_bronze(bronze_ops.BRONZE_TABLE, pipe.bronze)
     store.append(AUDIT_TABLE, bronze_ops.audit_rows(manifest))
     return store.read_bronze(bronze_ops.BRONZE_TABLE)
@@ -84,13 +91,16 @@ def snapshot_merge_job(pipe: ChurnPipeline, store: TableStore, bronze: DataFrame
     """Upsert Bronze rows into the stored customer snapshot by key.
 
     New customers are inserted and a stored record is replaced only by a newer
-    one, touching only the key buckets that the incoming rows reach.
+    one.
     """
     bronze = bronze if bronze is not None else pipe.bronze
     incoming = snapshot_ops.with_extracted_at(bronze, pipe.manifest, pipe.files_bound)
-    upsert_newest(store, SNAPSHOT_TABLE, incoming, lambda: customer_key(F.col("customerID")),
-                  snapshot_ops.latest_per_customer, SNAPSHOT_COLUMNS)
-    return read_keyed(store, SNAPSHOT_TABLE, SNAPSHOT_COLUMNS)
+    upsert_newest(store, SNAPSHOT_TABLE, incoming, snapshot_ops.latest_per_customer, SNAPSHOT_COLUMNS)
+    return read_keyed(store, SNAPSHOT_TABLE, snapshot_ops.latest_per_customer, SNAPSHOT_COLUMNS)
+
+
+def _report_rows(name: str, table: DataFrame) -> None:
+    log.info("%s: %d rows written", name, table.count())
 
 
 def silver_feature_build_job(pipe: ChurnPipeline, store: TableStore, buckets: int | None = None) -> DataFrame:
@@ -107,7 +117,9 @@ def silver_feature_build_job(pipe: ChurnPipeline, store: TableStore, buckets: in
         e["silver_customer_profile"], e["silver_account_billing"],
         e["silver_service_subscription"], e["silver_churn_label"])
     store.save_bucketed(silver_ops.FEATURE_TABLE, joined, "customerID", buckets)
-    return store.read_bucketed(silver_ops.FEATURE_TABLE)
+    written = store.read_bucketed(silver_ops.FEATURE_TABLE)
+    _report_rows(silver_ops.FEATURE_TABLE, written)
+    return written
 
 
 def feature_engineering_job(pipe: ChurnPipeline, store: TableStore) -> DataFrame:
@@ -117,7 +129,9 @@ def feature_engineering_job(pipe: ChurnPipeline, store: TableStore) -> DataFrame
     if failed:
         raise feature_ops.FeatureValidationError("failed feature checks: " + ", ".join(failed))
     store.overwrite(ENGINEERED_TABLE, engineered)
-    return store.read(ENGINEERED_TABLE)
+    written = store.read(ENGINEERED_TABLE)
+    _report_rows(ENGINEERED_TABLE, written)
+    return written
 
 
 def written_row_counts(store: TableStore) -> DataFrame:

@@ -233,8 +233,10 @@ def churn_eda_report(spark: SparkSession, folder: str) -> DataFrame:
         rows(stats.churn_rate_by(e, "tenure_band"), "churn_pct_by_tenure_band", "tenure_band", "churn_pct"),
     ]
     box = stats.box_stats(e, "MonthlyCharges", "Churn", group_bound=2)
-    for c in ("q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"):
-        parts.append(rows(box, f"monthly_charges_{c}_by_churn", "Churn", c))
+    marks = box.withColumn("outliers", F.col("outliers").cast("double")).unpivot(
+        "Churn", ["q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"], "mark", "value")
+    parts.append(marks.select(F.concat(F.lit("monthly_charges_"), "mark", F.lit("_by_churn")).alias("section"),
+                              F.col("Churn").cast("string").alias("item"), "value"))
     corr = stats.correlation_matrix(e).select(
         F.lit("correlation").alias("section"), F.concat_ws("|", "x", "y").alias("item"), F.col("r").alias("value"))
     parts.append(corr)
@@ -348,14 +350,13 @@ def retention_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
-def retention_overview_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The overview page for the default filter as (panel, item, value) rows."""
+def retention_overview_dashboard(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    """The overview page as (panel, item, value) rows, for the chosen risk bands and contracts."""
     p = pipeline(spark, folder)
-    f = p.filtered()
+    f = p.filtered(bands, contracts)
     kpis = dashboard.risk_kpis(f)
-    kpi_cols = kpis.columns
-    panel = [kpis.select(F.lit("kpi").alias("panel"), F.lit(c).alias("item"),
-                         F.col(c).cast("double").alias("value")) for c in kpi_cols]
+    values = kpis.select(*[F.col(c).cast("double").alias(c) for c in kpis.columns])
+    panel = [values.unpivot([], kpis.columns, "item", "value").select(F.lit("kpi").alias("panel"), "item", "value")]
     dist = dashboard.risk_distribution(spark, f)
     panel.append(dist.select(F.lit("distribution").alias("panel"), F.col("risk_band").alias("item"),
                              F.col("customers").cast("double").alias("value")))
@@ -363,9 +364,8 @@ def retention_overview_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     panel.append(by_contract.select(F.lit("churn_by_contract").alias("panel"), F.col("Contract").alias("item"),
                                     F.col("churn_pct").alias("value")))
     box = _box_by_risk(f, None)
-    for c in ("q1", "median", "q3", "lower_whisker", "upper_whisker"):
-        panel.append(box.select(F.lit(f"charges_{c}").alias("panel"), F.col("risk_band").alias("item"),
-                                F.col(c).alias("value")))
+    marks = box.unpivot("risk_band", ["q1", "median", "q3", "lower_whisker", "upper_whisker"], "mark", "value")
+    panel.append(marks.select(F.concat(F.lit("charges_"), "mark").alias("panel"), F.col("risk_band").alias("item"), "value"))
     sample = dashboard.sample_customers(f)
     panel.append(sample.select(F.lit("sample_tenure_vs_probability").alias("panel"),
                                F.concat_ws("|", "customerID", F.col("tenure").cast("string"), "risk_band").alias("item"),

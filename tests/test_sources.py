@@ -35,6 +35,21 @@ def test_csv_binds_by_name_and_keeps_a_lone_space(spark, tmp_path):
     assert [r["customerID"] for r in got] == ["ID-0", "ID-1", "ID-2", "ID-4"]
 
 
+def test_csv_columns_follow_each_files_own_header(spark, tmp_path):
+    folder = tmp_path / "landing [new] 100%"
+    folder.mkdir()
+    record = {c: c for c in CSV_COLUMNS} | dict(SeniorCitizen="0", tenure="5", MonthlyCharges="20.5")
+    for name, header in (("a b.csv", CSV_COLUMNS), ("c+d.csv", CSV_COLUMNS[::-1]), ("short.csv", ["Churn", "customerID"])):
+        write_csv(str(folder / name), header, [[record[c] for c in header]] * 2)
+    (folder / "empty.csv").touch()
+    rows = read_extract_csv(spark, str(tmp_path / "landing*")).collect()
+    assert sorted(r["line_no"] for r in rows) == [1, 1, 1, 2, 2, 2]
+    for row in rows:
+        short = row["_source_path"].endswith("short.csv")
+        assert row["customerID"] == "customerID" and row["Churn"] == "Churn"
+        assert (row["gender"], row["Partner"], row["tenure"]) == ((None,) * 3 if short else ("gender", "Partner", 5))
+
+
 def test_csv_without_required_column_fails(spark, tmp_path):
     path = str(tmp_path / "bad.csv")
     write_csv(path, ["customerID", "tenure"], [["A", "1"]])
