@@ -20,8 +20,8 @@ def senior_monthly_risk(senior, monthly):
     return F.when((senior == 1) & (monthly == 1), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
-def engineer_features(silver: DataFrame) -> DataFrame:
-    """Append the seven features to the 21 Silver columns."""
+def engineer_features(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Append the seven features to the 21 Silver columns, and any columns in ``keep``."""
     active = [F.when(F.col("PhoneService") == 1, 1).otherwise(0)]
     active += [F.when(F.col(c) == "yes", 1).otherwise(0) for c in ADDON_SERVICES]
     service_count = active[0]
@@ -38,7 +38,7 @@ def engineer_features(silver: DataFrame) -> DataFrame:
         .withColumn("is_monthly_contract", monthly)
         .withColumn("senior_monthly_risk", senior_monthly_risk(F.col("SeniorCitizen"), monthly))
     )
-    return out.select(*ENGINEERED_COLUMNS)
+    return out.select(*ENGINEERED_COLUMNS, *keep)
 
 
 def feature_checks(engineered: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ class EmptyClassError(ValueError):
     """Raised when a class needed for training has no rows."""
 
 
-def model_input_rows(engineered: DataFrame) -> DataFrame:
-    """ID, the 12 features and the label; rows with any null among them are dropped."""
-    cols = ["customerID", *MODEL_FEATURES, LABEL]
+def model_input_rows(engineered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """ID, the 12 features, the label and any columns in ``keep``; rows with a null feature or label are dropped."""
+    cols = ["customerID", *MODEL_FEATURES, LABEL, *keep]
     return engineered.select(*cols).dropna(subset=[*MODEL_FEATURES, LABEL]).withColumn(
         LABEL, F.col(LABEL).cast("bigint"))
 

@@ -45,19 +45,37 @@ def scores_with_features(engineered: DataFrame, banded: DataFrame, model: str) -
     return engineered.join(one_model, "customerID", "left").select(*ENGINEERED_COLUMNS, *SCORE_COLUMNS)
 
 
-def retention_list(banded: DataFrame, profile: DataFrame, billing: DataFrame, model: str) -> DataFrame:
-    """Scores of ``model`` with gender, tenure, contract and charges, numbered by risk."""
+def scored_customers(banded: DataFrame, profile: DataFrame, billing: DataFrame, model: str) -> DataFrame:
+    """Scores of ``model`` with gender, tenure, contract and charges."""
     base = banded.where(F.col("model_name") == model).select("customerID", *SCORE_COLUMNS)
-    joined = (
+    return (
         base.join(profile.select("customerID", "gender", "tenure"), "customerID", "left")
         .join(billing.select("customerID", "Contract", "MonthlyCharges"), "customerID", "left")
     )
+
+
+def retention_list(banded: DataFrame, profile: DataFrame, billing: DataFrame, model: str) -> DataFrame:
+    """The scored customers of ``model``, numbered by risk."""
     numbered = global_positions(
-        joined, [F.col("churn_probability").desc_nulls_last(), F.col("customerID").asc()])
+        scored_customers(banded, profile, billing, model), [F.col("churn_probability").desc_nulls_last(), F.col("customerID").asc()])
     return numbered.select("customerID", "gender", "tenure", "Contract", "MonthlyCharges",
                            *SCORE_COLUMNS, "position")
 
 
+def revenue_at_risk(customers: DataFrame) -> DataFrame:
+    """Monthly charges and expected monthly loss by contract and risk band, with subtotals.
+
+    ``level`` tells a subtotal's null column from a null contract or band. No
+    customers give no rows.
+    """
+    levels = F.element_at(F.array(*[F.lit(x) for x in ("contract_band", "contract", "band", "total")]),
+                          (F.grouping_id() + 1).cast("int"))
+    return customers.cube("Contract", "risk_band").agg(
+        levels.alias("level"), F.count(F.lit(1)).alias("customers"), F.sum("MonthlyCharges").alias("monthly_charges"),
+        F.sum(F.col("churn_probability") * F.col("MonthlyCharges")).alias("expected_loss"),
+    ).select("level", "Contract", "risk_band", "customers", "monthly_charges", "expected_loss")
+
+
 def gold_scores(scored: DataFrame) -> DataFrame:
     """Gold rows from a frame holding ``customerID`` and ``churn_probability``."""
     band = risk_band(F.col("churn_probability"))

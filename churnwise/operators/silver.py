@@ -46,22 +46,31 @@ def approx_total_charges_median(snapshot: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def clean_snapshot(snapshot: DataFrame, median_total: float | None) -> DataFrame:
-    """Clean snapshot rows in the documented order.
+def clean_snapshot(snapshot: DataFrame, median_total: float | None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean snapshot rows in the documented order; columns in ``keep``, named with ``_``, stay as they are.
 
     1. ``TotalCharges`` parsed as a plain decimal, unparseable values filled with
        ``median_total``. 2. Yes/No columns encoded exactly (so ``yes`` is null).
     3. Every remaining text column, the ID included, stripped and lower-cased.
     """
     fill = F.lit(median_total).cast("double")
-    cleaned = snapshot.select(*SNAPSHOT_COLUMNS).withColumn(
+    cleaned = snapshot.select(*SNAPSHOT_COLUMNS, *keep).withColumn(
         "TotalCharges", F.coalesce(parse_plain_decimal(F.col("TotalCharges")), fill))
     for name in YES_NO_COLUMNS:
         cleaned = cleaned.withColumn(name, encode_yes_no(F.col(name)))
     for field in cleaned.schema.fields:
         if field.dataType.simpleString() == "string" and not field.name.startswith("_"):
             cleaned = cleaned.withColumn(field.name, normalize_text(F.col(field.name)))
-    return cleaned.select(*SILVER_COLUMNS)
+    return cleaned.select(*SILVER_COLUMNS, *keep)
+
+
+def discarded_values(snapshot: DataFrame) -> DataFrame:
+    """Raw values that cleaning turns into null or replaces by the median, with the customers holding each."""
+    lost = [(c, encode_yes_no(F.col(c))) for c in YES_NO_COLUMNS]
+    lost.append(("TotalCharges", parse_plain_decimal(F.col("TotalCharges"))))
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(clean.isNull(), F.col(c)).alias("raw_value")) for c, clean in lost])
+    return snapshot.select(F.inline(cells)).where(F.col("raw_value").isNotNull()).groupBy("column_name", "raw_value").agg(
+        F.count(F.lit(1)).alias("customers"))
 
 
 def split_entities(cleaned: DataFrame) -> dict[str, DataFrame]:

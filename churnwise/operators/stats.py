@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..columns import LABEL, MODEL_FEATURES
@@ -36,6 +36,19 @@ def churn_by_support_addon(engineered: DataFrame, addons=("OnlineSecurity", "Tec
     return long_form.where(F.col("value").isNotNull()).groupBy("addon", "value").agg(*_rate_columns())
 
 
+def retention_curve(silver: DataFrame) -> DataFrame:
+    """Per contract, the estimated share of customers retained after each month of tenure (Kaplan-Meier).
+
+    The running sums are taken over one row per contract and tenure.
+    """
+    known = silver.where("Contract is not null and tenure is not null and Churn is not null")
+    months = known.groupBy("Contract", "tenure").agg(F.count(F.lit(1)).alias("n"), F.sum("Churn").alias("churned"))
+    longest_first = Window.partitionBy("Contract").orderBy(F.desc("tenure"))
+    at_risk = months.withColumn("at_risk", F.sum("n").over(longest_first))
+    retained = F.product(1 - F.col("churned") / F.col("at_risk")).over(Window.partitionBy("Contract").orderBy("tenure"))
+    return at_risk.select("Contract", "tenure", "at_risk", "churned", retained.alias("retained_share"))
+
+
 def _whisker_stats(values: DataFrame, group: str, quartiles: DataFrame, group_bound: int | None) -> DataFrame:
     """Whiskers and outliers that follow from given quartiles, in one more pass."""
     bounds = quartiles.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumn(

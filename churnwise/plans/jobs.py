@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from pyspark.sql import types as T
 
 from ..columns import AUDIT_SCHEMA, BRONZE_SCHEMA, EXPORT_COLUMNS, SNAPSHOT_COLUMNS
 from ..operators import bronze as bronze_ops
-from ..operators import dashboard, sampling, scores
+from ..operators import dashboard, history, metrics, sampling, scores
 from ..operators import features as feature_ops
 from ..operators import model as model_ops
 from ..operators import silver as silver_ops
 from ..operators import snapshot as snapshot_ops
+from ..session import stored
 from ..sources.tables import TableStore, read_csv_export, write_single_csv
 from .keyed import read_keyed, upsert_newest
 from .pipeline import DEFAULT_MODEL, ChurnPipeline
@@ -34,6 +36,7 @@ GOLD_TABLE = "gold_churn_scores"
 MODEL_FOLDER = "models/churn_gbt_tuned"
 BASELINE_KW = dict(model_ops.BASELINE)
 BASELINE_MODEL_FOLDER = "models/churn_gbt_baseline"
+NEXT_CHURN_MODEL_FOLDER = "models/next_churn_gbt"
 
 
 class LoadValidationError(ValueError):
@@ -83,6 +86,21 @@ def csv_ingest_job(spark, paths, store: TableStore, load_time) -> DataFrame:
     return bronze_ingest_job(pipe, store)
 
 
+def csv_delivery_job(spark, deliveries: DataFrame, store: TableStore) -> DataFrame:
+    """Load the CSV files of known deliveries into Bronze and log each load.
+
+    ``deliveries`` has the columns of ``extract_files`` and ``path``, the file's
+    full address as Spark lists it. Cells may hold line breaks. A missing file or
+    required column stops the job before it writes.
+    """
+    from ..sources.csv_extracts import read_extract_csv
+    # one path per delivery, as any file listing holds them
+    paths = [unquote(r["path"]) for r in deliveries.select("path").collect()]
+    lines = stored(read_extract_csv(spark, paths, multiline=True), "csv-lines")
+    placed = lines.join(deliveries.select(F.col("path").alias("_source_path"), "file_id"), "_source_path").drop("_source_path")
+    return bronze_ingest_job(ChurnPipeline.from_frames(spark, deliveries.drop("path"), placed, materialize=True), store)
+
+
 def high_null_warnings(pipe: ChurnPipeline) -> DataFrame:
     return bronze_ops.high_null_columns(pipe.lines, pipe.manifest, files_bound=pipe.files_bound)
 
@@ -170,7 +188,6 @@ def tune_model(store: TableStore, assigned: DataFrame, settings=None):
 
 def churn_model_training(store: TableStore, assigned: DataFrame, baseline, tuned) -> DataFrame:
     """Save the baseline beside the tuned model and report the hold-out metrics of both."""
-    from ..operators import metrics
     baseline.write().overwrite().save(store.path(BASELINE_MODEL_FOLDER))
     test = assigned.where(F.col("split") == "test")
     pairs = None
@@ -180,6 +197,32 @@ def churn_model_training(store: TableStore, assigned: DataFrame, baseline, tuned
     return metrics.model_comparison(pairs, group="model")
 
 
+def next_churn_training(pipe: ChurnPipeline, store: TableStore) -> DataFrame:
+    """Train on what was known at earlier extracts who churns next, and test on the latest outcomes.
+
+    Scaling, class weight and the median that fills missing totals come from the
+    training examples only. The fitted model is saved.
+    """
+    examples = stored(history.next_churn_examples(pipe.records), "next-churn")
+    cutoff = history.test_cutoff(examples)
+    median = silver_ops.total_charges_median(examples.where(F.col("_label_time") < F.lit(cutoff))).first()["median_total"]
+    kept = ("_label", "_label_time")
+    features = feature_ops.engineer_features(silver_ops.clean_snapshot(examples, median, kept), kept)
+    rows = stored(sampling.model_input_rows(features.withColumn(model_ops.LABEL, F.col("_label")), ("_label_time",)), "next-churn-rows")
+    is_test = F.col("_label_time") >= F.lit(cutoff)
+    train = rows.where(~is_test)
+    fitted = model_ops.fit_model(train, sampling.class_weight_value(train), **BASELINE_KW)
+    fitted.write().overwrite().save(store.path(NEXT_CHURN_MODEL_FOLDER))
+    label, name = F.col(model_ops.LABEL), F.lit("next_churn").alias("model_name")
+    pairs = model_ops.predict(fitted, rows.where(is_test), keep=(model_ops.LABEL,)).select("*", name)
+    sizes = rows.agg(
+        F.count_if(~is_test).alias("train_rows"), F.count_if(~is_test & (label == 1)).alias("train_churners"),
+        F.count_if(is_test).alias("test_rows"), F.count_if(is_test & (label == 1)).alias("test_churners")).select("*", name)
+    measured = sizes.join(metrics.roc_auc(pairs), "model_name", "left").join(metrics.precision_recall_f1(pairs), "model_name", "left")
+    return measured.select(F.lit(cutoff).alias("cutoff"), "train_rows", "train_churners", "test_rows", "test_churners",
+                           "roc_auc", "precision", "recall", "f1")
+
+
 def load_model(store: TableStore, folder: str = MODEL_FOLDER):
     from pyspark.ml import PipelineModel
     return PipelineModel.load(store.path(folder))
@@ -196,12 +239,12 @@ def gold_score_publish(pipe: ChurnPipeline, store: TableStore, model) -> DataFra
                                F.when(F.col(model_ops.LABEL).isNotNull(), F.col("churn_probability")))
     gold = scores.gold_scores(scored)
     store.overwrite(GOLD_TABLE, gold)
-    stored = store.read(GOLD_TABLE)
+    written = store.read(GOLD_TABLE)
     view = scores.retention_list(
-        stored.withColumn("model_name", F.lit("gold")), pipe.silver_entities["silver_customer_profile"],
+        written.withColumn("model_name", F.lit("gold")), pipe.silver_entities["silver_customer_profile"],
         pipe.silver_entities["silver_account_billing"], "gold")
     view.createOrReplaceTempView(scores.RETENTION_VIEW)
-    return stored
+    return written
 
 
 def retention_export_job(pipe: ChurnPipeline, folder: str, bands=None, contracts=None,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..columns import BRONZE_COLUMNS
 from ..operators import bronze as bronze_ops
 from ..operators import features as feature_ops
+from ..operators import history
 from ..operators import scores as score_ops
 from ..operators import silver as silver_ops
 from ..operators import snapshot as snapshot_ops
@@ -86,6 +87,12 @@ class ChurnPipeline:
     def snapshot(self) -> DataFrame:
         return self._keep(snapshot_ops.snapshot_from_bronze(self.bronze, self.manifest, self.files_bound))
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """One record per customer and extraction time."""
+        return self._keep(history.customer_records(
+            snapshot_ops.with_extracted_at(self.bronze, self.manifest, self.files_bound)))
+
     @cached_property
     def median_total(self) -> float | None:
         row = silver_ops.total_charges_median(self.snapshot).first()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import bronze as bronze_ops
-from .operators import dashboard, metrics, profile, sampling, scores, stats
+from .operators import dashboard, history, metrics, profile, sampling, scores, stats
 from .operators import features as feature_ops
 from .operators import model as model_ops
 from .operators import silver as silver_ops
@@ -246,6 +246,20 @@ def churn_eda_report(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.retention_curve(pipeline(spark, folder).silver)
+
+
+def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values that Silver cleaning discards, with the customers that each affects."""
+    return silver_ops.discarded_values(pipeline(spark, folder).snapshot)
+
+
+def customer_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's periods of unchanged contract, payment, internet service, charges and churn."""
+    return history.customer_history(pipeline(spark, folder).records)
+
+
 # scores and the retention dashboard
 
 def current_churn_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,6 +288,20 @@ def retention_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(scores.RETENTION_VIEW)
 
 
+def revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly charges and expected loss of the scored customers, with subtotals."""
+    p = pipeline(spark, folder)
+    e = p.silver_entities
+    return scores.revenue_at_risk(scores.scored_customers(
+        p.scored_bands, e["silver_customer_profile"], e["silver_account_billing"], DEFAULT_MODEL))
+
+
+def score_outcome_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Published scores against what the customers did afterwards."""
+    p = pipeline(spark, folder)
+    return history.score_outcomes(p.scores_raw, p.records)
+
+
 def filter_segments(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline(spark, folder).filtered()
 
@@ -461,6 +489,16 @@ def predict(spark: SparkSession, folder: str) -> DataFrame:
     return model_ops.predict(_model(spark, folder), _assigned(spark, folder), keep=("customerID", "split"))
 
 
+def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The model features ranked by how much the tuned model relies on each."""
+    return model_ops.churn_drivers(_model(spark, folder), _assigned(spark, folder).where(F.col("split") == "test"))
+
+
+def next_extract_churn_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out metrics of a model that predicts each customer's next known churn label."""
+    return _once(spark, folder, "next_churn", lambda: jobs.next_churn_training(pipeline(spark, folder), store(spark, folder)))
+
+
 def model_persistence(spark: SparkSession, folder: str) -> DataFrame:
     """Score with the fitted model, save it, reload it in a new session and score again."""
     from pyspark.ml import PipelineModel

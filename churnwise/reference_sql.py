@@ -460,6 +460,64 @@ _TYPES = ", ".join(
 QUERY_SQL["profile_types"] = f"""
 SELECT CAST(ordinal AS BIGINT) AS ordinal, column_name, data_type
 FROM (VALUES {_TYPES}) AS t(ordinal, column_name, data_type)"""
+# One record per customer and extraction time.
+RECORDS_CTE = BRONZE_CTE + f""",
+records AS (
+  SELECT {_norm('b.customerID')} AS key, k.extracted_at, {_norm('Contract')} AS Contract, {_norm('PaymentMethod')} AS PaymentMethod,
+         {_norm('InternetService')} AS InternetService, MonthlyCharges, {_yes_no('Churn')}
+  FROM bronze b JOIN kept_loads k ON b._source_file = k.file_name
+  WHERE {_norm('b.customerID')} <> ''
+  QUALIFY row_number() OVER (PARTITION BY {_norm('b.customerID')}, k.extracted_at
+                             ORDER BY b._ingested_at DESC, b._source_file DESC, b._row_id DESC) = 1
+)"""
+_TERMS = ["Contract", "PaymentMethod", "InternetService", "MonthlyCharges", "Churn"]
+_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _TERMS)
+QUERY_SQL["customer_history_build"] = _with(RECORDS_CTE + f""",
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR {_CHANGED} AS starts FROM records WINDOW w AS (PARTITION BY key ORDER BY extracted_at)
+),
+numbered AS (SELECT *, count_if(starts) OVER (PARTITION BY key ORDER BY extracted_at) AS period FROM marked),
+periods AS (
+  SELECT key, period, min(extracted_at) AS valid_from, count(*) AS extracts, {", ".join(f"any_value({c}) AS {c}" for c in _TERMS)}
+  FROM numbered GROUP BY key, period
+)""", f"""
+SELECT key AS customerID, valid_from, lead(valid_from) OVER (PARTITION BY key ORDER BY period) AS valid_to,
+       {", ".join(_TERMS)}, extracts FROM periods""")
+QUERY_SQL["score_outcome_backtest"] = _with(RECORDS_CTE + f""",
+judged AS (
+  SELECT score_id, model_name, churn_probability AS p, {_norm('customerID')} AS key, timezone('UTC', scored_at) AS scored_at,
+         CASE WHEN churn_probability >= 0.7 THEN 'High' WHEN churn_probability >= 0.4 THEN 'Medium' ELSE 'Low' END AS risk_band
+  FROM churn_scores WHERE NOT isnan(churn_probability)
+),
+outcomes AS (
+  SELECT j.score_id, arg_min(r.Churn, r.extracted_at) AS churned
+  FROM judged j JOIN records r ON r.key = j.key AND r.extracted_at > j.scored_at AND r.Churn IS NOT NULL GROUP BY j.score_id
+)""", """
+SELECT model_name, risk_band, count(*) AS scores, count(churned) AS outcomes, CAST(coalesce(sum(churned), 0) AS BIGINT) AS churned,
+       round_even(avg(churned) * 100 * 100, 0) / 100 AS churn_pct, avg(p) FILTER (churned IS NOT NULL) AS avg_probability
+FROM judged LEFT JOIN outcomes USING (score_id) GROUP BY model_name, risk_band""")
+QUERY_SQL["retention_curve"] = _with(SILVER_CTE + """,
+known AS (SELECT * FROM silver WHERE Contract IS NOT NULL AND tenure IS NOT NULL AND Churn IS NOT NULL),
+months AS (
+  SELECT m.Contract, m.tenure, count(*) AS at_risk, count_if(k.tenure = m.tenure AND k.Churn = 1) AS churned
+  FROM (SELECT DISTINCT Contract, tenure FROM known) m JOIN known k ON k.Contract = m.Contract AND k.tenure >= m.tenure
+  GROUP BY m.Contract, m.tenure
+)""", """
+SELECT a.Contract, a.tenure, a.at_risk, CAST(a.churned AS BIGINT) AS churned, product(1 - b.churned / b.at_risk) AS retained_share
+FROM months a JOIN months b ON a.Contract = b.Contract AND b.tenure <= a.tenure GROUP BY ALL""")
+_LOST = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value FROM parsed WHERE {c} NOT IN ('Yes', 'No')"
+    for c in ["Partner", "Dependents", "PhoneService", "PaperlessBilling", "Churn"])
+QUERY_SQL["cleaning_loss_report"] = _with(PARSED_CTE, f"""
+SELECT column_name, raw_value, count(*) AS customers
+FROM ({_LOST} UNION ALL SELECT 'TotalCharges', TotalCharges FROM parsed WHERE TotalCharges IS NOT NULL AND _tc IS NULL)
+GROUP BY column_name, raw_value""")
+QUERY_SQL["revenue_at_risk"] = _with(FILTERED_CTE, """
+SELECT CASE grouping(s.Contract, b.risk_band) WHEN 0 THEN 'contract_band' WHEN 1 THEN 'contract' WHEN 2 THEN 'band' ELSE 'total' END AS level,
+       s.Contract, b.risk_band, count(*) AS customers, sum(s.MonthlyCharges) AS monthly_charges,
+       sum(b.churn_probability * s.MonthlyCharges) AS expected_loss
+FROM (SELECT * FROM bands WHERE model_name = 'gbt_tuned') b LEFT JOIN silver s USING (customerID)
+GROUP BY CUBE (s.Contract, b.risk_band)""")
 QUERY_SQL["retention_export_job"] = QUERY_SQL["export_summary"]
 QUERY_SQL["bronze_ingest_stream"] = QUERY_SQL["bronze_ingest_job"]
 QUERY_SQL["customer_snapshot_stream"] = QUERY_SQL["customer_snapshot_merge"]
