@@ -97,7 +97,9 @@ def csv_delivery_job(spark, deliveries: DataFrame, store: TableStore) -> DataFra
     # one path per delivery, as any file listing holds them
     paths = [unquote(r["path"]) for r in deliveries.select("path").collect()]
     lines = stored(read_extract_csv(spark, paths, multiline=True), "csv-lines")
-    placed = lines.join(deliveries.select(F.col("path").alias("_source_path"), "file_id"), "_source_path").drop("_source_path")
+    local = (r"^file:/+", "/")  # a local address has one slash or three
+    placed = lines.withColumn("_path", F.regexp_replace("_source_path", *local)).join(
+        deliveries.select(F.regexp_replace("path", *local).alias("_path"), "file_id"), "_path").drop("_path", "_source_path")
     return bronze_ingest_job(ChurnPipeline.from_frames(spark, deliveries.drop("path"), placed, materialize=True), store)
 
 
