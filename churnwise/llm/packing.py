@@ -10,7 +10,6 @@ it is reached, the fullest one closes.
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,11 +22,14 @@ from pyspark.sql import functions as F
 
 from .bpe import WORD_PATTERN, byte_symbols
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+# ids: the piece's tokens, 4 bytes each, least significant byte first
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 PACKED = PIECES + ", sequence_id bigint, offset bigint"
 OPEN_SEQUENCES = 16384
 # Documents packed by one task. Sequences that stay part-empty at its end are few beside these.
 TASK_DOCUMENTS = 25_000
+# Tokens handed to Spark at once; bounds a batch's memory whatever the documents' lengths.
+BATCH_TOKENS = 1 << 22
 
 
 class BestFit:
@@ -79,12 +81,16 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, id_
                  text_col: str) -> DataFrame:
     """``PIECES`` of every document: its token ids and ``end_id``, cut to ``length``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file, about 3 MB
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], names=list(kinds))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, special = _encoding(shared.value)
         end = np.array([end_id], dtype="<u4")
+        rows, held = [], 0
         for batch in batches:
-            rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = (encoding.encode(text, allowed_special="all") if any(s in text for s in special)
                          else encoding.encode_ordinary(text))
@@ -92,12 +98,13 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, id_
                 total, start, piece = len(ids) // 4, 0, 0
                 while start < total:
                     size = (total - start) % length or length
-                    rows.append((doc, piece, start, size, zlib.crc32(ids[4 * start:4 * (start + size)])))
-                    start, piece = start + size, piece + 1
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc, piece, start, size, ids[4 * start:4 * (start + size)]))
+                    start, piece, held = start + size, piece + 1, held + size
+                    if held >= BATCH_TOKENS:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+        if rows:
+            yield batch_of(rows)
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return rows.mapInArrow(cut, PIECES)
@@ -105,12 +112,13 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, id_
 
 def pack_sequences(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 2,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pack all documents; one row per piece with its ``sequence_id`` and ``offset``.
+    """Pack all documents; one row per piece with its ``ids``, ``sequence_id`` and ``offset``.
 
+    A sequence is the ``ids`` of its pieces, joined in the order of ``offset``.
     Null and empty texts are documents of one token, ``end_id``. Every input row
     is packed, also where ids repeat or are null. Sequence ids are unique, with
     gaps. Tasks pack long pieces first and share nothing, so memory is bounded by
-    ``OPEN_SEQUENCES`` and a task's piece sizes. Other columns are not read.
+    ``OPEN_SEQUENCES`` and a batch of pieces. Other columns are not read.
     """
     tasks = max(1, -(-docs.count() // TASK_DOCUMENTS))
 
@@ -125,4 +133,4 @@ def pack_sequences(docs: DataFrame, vocabulary: str, length: int = 1024, end_id:
 
     pieces = token_pieces(docs, vocabulary, length, end_id, id_col, text_col)
     return (pieces.repartition(tasks, "doc_id", "piece")
-            .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32").mapInArrow(pack, PACKED))
+            .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids").mapInArrow(pack, PACKED))

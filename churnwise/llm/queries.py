@@ -37,8 +37,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return packing.pack_sequences(table(spark, folder, "documents"), bpe.read_vocabulary())
+    """All documents packed into sequences of 1024 tokens, with a checksum of each piece's tokens."""
+    packed = packing.pack_sequences(table(spark, folder, "documents"), bpe.read_vocabulary())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def held_out(doc_id: Column) -> Column:

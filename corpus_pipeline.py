@@ -45,7 +45,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces of the documents and their places in training sequences."""
+    """The documents' tokens in pieces, with their places in training sequences."""
     return packing.pack_sequences(docs, bpe.read_vocabulary())
 
 
