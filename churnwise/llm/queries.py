@@ -26,7 +26,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """16 shards of all documents along a Hilbert curve over source, language and length."""
     docs = table(spark, folder, "documents")
     placed = sharding.hilbert_shards(docs, ["source", "lang", "n_chars"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return placed.select(F.col("doc_id").cast("bigint").alias("doc_id"), (F.octet_length(text) + 1).cast("bigint").alias("size"),
+                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 

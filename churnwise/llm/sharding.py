@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ranking import global_positions
+from ..session import stored
 
 QUANTILE_ACCURACY = 1000
 GRID_BITS = 16  # at most 2**16 grid points, whose order is a small constant
@@ -71,24 +72,33 @@ def hilbert_shards(docs: DataFrame, columns: list[str], shards: int = 16, bits:
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put every row into one of ``shards`` runs along the curve over ``columns``.
 
-    Returns ``doc_id, size, text_crc32, curve, shard, slot``: ``size`` is the
-    text's UTF-8 length plus 1, ``slot`` the place in the shard from 0. Shards
-    differ by one row at most. Equal places are ordered by checksum and id, so
-    that copies meet. A null text counts as empty; null ids and repeated rows are
-    rows like any other. An empty table gives an empty result.
+    Returns all columns of ``docs`` with ``curve``, ``shard`` and ``slot``, the
+    place in the shard from 0; input columns of these names are replaced. Shards
+    differ by one row at most. Equal places are ordered by the text's checksum and
+    the id, so that copies meet. A null text counts as empty; null ids and repeated
+    rows are rows like any other. An empty table gives an empty result.
     """
     if bits * len(columns) > GRID_BITS:
         raise ValueError(f"bits times columns must be at most {GRID_BITS}")
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(
-        F.col(id_col).cast("bigint").alias("doc_id"),
-        (F.octet_length(text) + 1).cast("bigint").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        curve_place(docs, columns, bits).alias("curve"))
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        curve_place(docs, columns, bits).alias("curve"),
+        F.crc32(text).alias("text_crc32"), F.col(id_col).cast("bigint").alias("id"), F.octet_length(text).alias("size"))
     total = docs.count()
-    placed = global_positions(rows, [F.col("curve"), F.col("text_crc32"), F.col("doc_id"), F.col("size")], "place")
+    placed = global_positions(rows, [F.col("curve"), F.col("text_crc32"), F.col("id"), F.col("size")], "place", stored)
     before = F.col("place") - 1
     shard = F.floor(before * shards / F.lit(max(total, 1))).cast("int")
     first = F.ceil(F.col("shard") * F.lit(total) / shards)
+    own = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("curve", "shard", "slot")]
     return (placed.withColumn("shard", shard).withColumn("slot", (before - first).cast("bigint"))
-            .select("doc_id", "size", "text_crc32", "curve", "shard", "slot"))
+            .select(*own, "curve", "shard", "slot"))
+
+
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the result of ``hilbert_shards`` as Parquet files in one folder ``shard=N`` per shard.
+
+    Every file holds a run of slots in order, so its column ranges are narrow.
+    ``path`` must not exist yet.
+    """
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

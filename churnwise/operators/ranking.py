@@ -8,6 +8,8 @@ which is computed on a table with one row per bucket.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def bucketed_positions(df: DataFrame, partition_cols: list[str], bucket: Column,
         "_bucket", "_weight", "_bucket_offset", "_local")
 
 
-def global_positions(df: DataFrame, order_cols: list[Column], out: str = "position") -> DataFrame:
+def global_positions(df: DataFrame, order_cols: list[Column], out: str = "position",
+                     keep: Callable[[DataFrame], DataFrame] = lambda df: df.checkpoint()) -> DataFrame:
     """Add ``out``: 1-based position of each row in a total order over the whole frame.
 
     The frame is range-partitioned and sorted by ``order_cols`` (which must break
@@ -49,9 +52,10 @@ def global_positions(df: DataFrame, order_cols: list[Column], out: str = "positi
     stored before anything reads it: range bounds are sampled again whenever a sort
     runs again, so sizes and rows taken from two runs would not fit together. The
     sizes of the earlier partitions, one row per partition, give the offset.
+    ``keep`` stores the frame; wide rows take less room as Parquet.
     """
     checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order_cols).withColumn("_mono", F.monotonically_increasing_id()).checkpoint()
+    tagged = keep(df.orderBy(*order_cols).withColumn("_mono", F.monotonically_increasing_id()))
     part = F.shiftright("_mono", 33)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
