@@ -1,6 +1,7 @@
 """Shards along a Hilbert curve, so that files hold small ranges of several columns at once.
 
-Each chosen column is cut into cells at its own quantiles. The cells of a row
+Each chosen column is cut into cells at its own quantiles: numbers at those of
+the rows, texts at those of their distinct values. The cells of a row
 are a point on a grid, the Hilbert curve visits the grid so that neighbours on
 the curve are neighbours in every column, and rows sorted by their place on the
 curve are cut into runs of equal length. A filter on any of the columns then
@@ -46,25 +47,31 @@ def hilbert_index(point: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def sort_number(df: DataFrame, name: str) -> Column:
-    """A number that orders like the column; text counts by its first seven bytes."""
-    if dict(df.dtypes)[name] in ("string", "binary"):
-        head = F.substring(F.col(name).cast("binary"), 1, 7)
-        return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def text_cuts(df: DataFrame, name: str, parts: int) -> list:
+    """At most ``parts`` - 1 values that cut a column's distinct texts, compared as a whole, into even runs."""
+    values = df.select(F.col(name).alias("value")).where(F.col("value").isNotNull()).distinct()
+    ranked = global_positions(values, [F.col("value")], "place")
+    count = ranked.count()
+    places = {-(-count * i // parts) for i in range(1, parts)}
+    return [row["value"] for row in ranked.where(F.col("place").isin(places)).collect()]
 
 
 def curve_place(df: DataFrame, columns: list[str], bits: int) -> Column:
     """The place on the curve of each row of ``df``; nulls count as the smallest values."""
-    numbers = [sort_number(df, name) for name in columns]
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(n, shares, QUANTILE_ACCURACY).alias(f"cuts{i}")
-                    for i, n in enumerate(numbers)]).first()
+    parts, kinds = 1 << bits, dict(df.dtypes)
+    texts = [name for name in columns if kinds[name] in ("string", "binary")]
+    numbers = [name for name in columns if name not in texts]
+    cuts = {name: text_cuts(df, name, parts) for name in texts}
+    if numbers:
+        shares = [i / parts for i in range(1, parts)]
+        found = df.agg(*[F.percentile_approx(F.col(n).cast("double"), shares, QUANTILE_ACCURACY) for n in numbers]).first()
+        cuts |= dict(zip(numbers, found))
     cell = F.lit(0)
-    for number, values in zip(numbers, cuts):
-        above = sum((F.coalesce(number > cut, F.lit(False)).cast("int") for cut in sorted(set(values or []))), F.lit(0))
-        cell = cell * (1 << bits) + above
-    places = [hilbert_index(point, bits) for point in product(range(1 << bits), repeat=len(columns))]
+    for name in columns:
+        value = F.col(name) if name in texts else F.col(name).cast("double")
+        above = sum((F.coalesce(value > F.lit(cut), F.lit(False)).cast("int") for cut in sorted(set(cuts[name] or []))), F.lit(0))
+        cell = cell * parts + above
+    places = [hilbert_index(point, bits) for point in product(range(parts), repeat=len(columns))]
     return F.split(F.lit(",".join(map(str, places))), ",")[cell].cast("int")
 
 
