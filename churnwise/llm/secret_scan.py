@@ -27,7 +27,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 
 # "=" is padding only at a string's end; elsewhere it parts a name from its value.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,512}(?![A-Za-z0-9+/_-])(?:=+(?![A-Za-z0-9+/_=-]))?")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/_=-]))?")
 # Encodings by alphabet, the smallest that holds a string is assumed.
 ENCODINGS = {
     "hex": "0123456789ABCDEF",
