@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm import boilerplate, bpe, packing, quality, secret_scan, similar
 from churnwise.llm.queries import QUALITY_THRESHOLD, held_out, table
-from churnwise.session import run_folder
+from churnwise.session import run_folder, stored
 
 
 def with_length(before: DataFrame, docs: DataFrame) -> DataFrame:
@@ -34,9 +34,19 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = similar.near_duplicates(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by a key of their own, so rows without an id or with a
+    repeated one are judged by their text like any other. Blank texts are not
+    copies of each other and stay.
+    """
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    # stored, since the keys could differ if they were drawn again
+    rows = stored(docs.select(columns.alias("doc"), F.monotonically_increasing_id().alias("row")), "keyed-rows")
+    groups = similar.near_duplicates(rows, id_col="row", text_col="doc.text").select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    first = groups.join(rows.select("row", order.alias("order")), "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
