@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that their source repeats on more than a tenth of its pages."""
+    """Documents without the lines that their source repeats on many of its pages."""
     cleaned = boilerplate.drop_boilerplate(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "source", "lines_dropped", F.length("text").alias("n_chars"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
