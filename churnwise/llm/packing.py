@@ -24,12 +24,13 @@ from .bpe import WORD_PATTERN, byte_symbols
 
 # ids: the piece's tokens, 4 bytes each, least significant byte first
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-PACKED = PIECES + ", sequence_id bigint, offset bigint"
+PLACE = "sequence_id bigint, offset bigint"
 OPEN_SEQUENCES = 16384
-# Documents packed by one task. Sequences that stay part-empty at its end are few beside these.
-TASK_DOCUMENTS = 25_000
+# Text packed by one task. Sequences that stay part-empty at its end are few beside those that it fills.
+TASK_BYTES = 50 << 20
 # Tokens handed to Spark at once; bounds a batch's memory whatever the documents' lengths.
-BATCH_TOKENS = 1 << 22
+BATCH_TOKENS = 1 << 18
+BATCH_TEXTS = 500  # texts turned into strings at once
 
 
 class BestFit:
@@ -90,8 +91,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, id_
         encoding, special = _encoding(shared.value)
         end = np.array([end_id], dtype="<u4")
         rows, held = [], 0
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for part in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
+            for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 found = (encoding.encode(text, allowed_special="all") if any(s in text for s in special)
                          else encoding.encode_ordinary(text))
                 ids = np.concatenate((np.array(found, dtype="<u4"), end)).tobytes()
@@ -120,17 +121,19 @@ def pack_sequences(docs: DataFrame, vocabulary: str, length: int = 1024, end_id:
     gaps. Tasks pack long pieces first and share nothing, so memory is bounded by
     ``OPEN_SEQUENCES`` and a batch of pieces. Other columns are not read.
     """
-    tasks = max(1, -(-docs.count() // TASK_DOCUMENTS))
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("binary")))).first()[0] or 0
+    tasks = 1 + size // TASK_BYTES
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bins, part = BestFit(length, OPEN_SEQUENCES), TaskContext.get().partitionId()
-        for batch in batches:
-            places = [bins.place(size) for size in batch.column("length").to_pylist()]
-            numbers = [(part << 40) + number for number, _ in places]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(numbers, pa.int64()), pa.array([o for _, o in places], pa.int64())],
-                names=[*batch.schema.names, "sequence_id", "offset"])
-
+        for batch in lengths:
+            places = [bins.place(size) for size in batch.to_pylist()]
+            yield pa.StructArray.from_arrays(
+                [pa.array([(part << 40) + number for number, _ in places], pa.int64()), pa.array([o for _, o in places], pa.int64())],
+                names=["sequence_id", "offset"])
+
+    # only lengths go to Python; places depend on the rows before, so they are drawn once
+    placed = F.arrow_udf(place, PLACE).asNondeterministic()
     pieces = token_pieces(docs, vocabulary, length, end_id, id_col, text_col)
-    return (pieces.repartition(tasks, "doc_id", "piece")
-            .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids").mapInArrow(pack, PACKED))
+    return (pieces.repartition(tasks, "doc_id", "piece").sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids")
+            .withColumn("place", placed("length")).select("*", "place.*").drop("place"))
