@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import share_package
-from . import boilerplate, bpe, exact, neighbours, packing, quality, repeats, secret_scan, sharding, similar
+from . import boilerplate, bpe, exact, neighbours, packing, phrases, quality, repeats, secret_scan, sharding, similar, toxicity
 
 QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.5
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,9 +45,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document's label is kept from training, to measure the classifier."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
+    """Whether a document's label is kept from training, to measure a classifier."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % parts == part
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +102,16 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     coded = bpe.encode_texts(table(spark, folder, "documents"), bpe.read_vocabulary())
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity by a classifier fitted to four fifths of the labels."""
+    docs, labels, kept = table(spark, folder, "documents"), table(spark, folder, "labels"), held_out(F.col("doc_id"), 5, 0)
+    model = toxicity.fit_toxicity(docs, labels.where(~kept))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", kept.alias("held_out"), "score", (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together most closely in each language."""
+    return phrases.collocations(table(spark, folder, "documents"), top=2000)

@@ -33,10 +33,10 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash and the first byte of every word in ``data``."""
+def hash_words(data: bytes, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash and the first byte of every word in ``data``; ``between`` tells which bytes part words."""
     codes = np.frombuffer(data, dtype=np.uint8)
-    edge = np.diff(np.concatenate(([True], IS_SPACE[codes], [True])).view(np.int8))
+    edge = np.diff(np.concatenate(([True], between[codes], [True])).view(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     hashes = np.empty(len(starts), dtype=np.uint64)
     low = 0
