@@ -111,6 +111,18 @@ def search_customers(filtered: DataFrame, pattern: str = "^9[0-9]{2}1-a") -> Dat
     return rows.where(F.col("customerID").rlike(f"(?iu){pattern}"))
 
 
+def explorer_page(filtered: DataFrame, pattern: str = "") -> DataFrame:
+    """The customer explorer: ``results`` for the search pattern, and the ten ``top`` customers of the filter.
+
+    Without a pattern the results are all filtered customers, ranked.
+    """
+    found = (search_customers(filtered, pattern).withColumn("position", F.lit(None).cast("bigint")) if pattern
+             else ranked_customers(filtered))
+    columns = ["position", *EXPLORER_COLUMNS]
+    return found.select(F.lit("results").alias("part"), *columns).unionByName(
+        top_risk_customers(filtered).select(F.lit("top").alias("part"), *columns))
+
+
 def export_rows(filtered: DataFrame, high_only: bool = False) -> DataFrame:
     rows = filtered.where(F.col("risk_band") == "High") if high_only else filtered
     return rows.select(*EXPORT_COLUMNS)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..columns import ENGINEERED_COLUMNS, SCORE_COLUMNS
 from ..functions.bands import HIGH_RISK_FROM, recommended_action, risk_band
 from ..functions.text import normalize_text, null_if_nan
-from .ranking import global_positions
 
 RETENTION_VIEW = "v_gold_crm_retention"
 
@@ -54,12 +53,20 @@ def scored_customers(banded: DataFrame, profile: DataFrame, billing: DataFrame,
     )
 
 
-def retention_list(banded: DataFrame, profile: DataFrame, billing: DataFrame, model: str) -> DataFrame:
-    """The scored customers of ``model``, numbered by risk."""
-    numbered = global_positions(
-        scored_customers(banded, profile, billing, model), [F.col("churn_probability").desc_nulls_last(), F.col("customerID").asc()])
-    return numbered.select("customerID", "gender", "tenure", "Contract", "MonthlyCharges",
-                           *SCORE_COLUMNS, "position")
+def retention_view_sql(scores: str, profile: str, billing: str) -> str:
+    """The retention list as a query of the named tables, so that a view over it shows their current rows.
+
+    ``position`` numbers the customers by risk. Scores are numbered within ranges
+    of a ten-thousandth, after the number of customers in the ranges above.
+    """
+    return f"""
+WITH ranged AS (SELECT *, coalesce(CAST(floor(churn_probability * 10000) AS INT), -1) AS score_range FROM {scores}),
+sizes AS (SELECT score_range, count(*) AS size FROM ranged GROUP BY score_range),
+above AS (SELECT score_range, sum(size) OVER (ORDER BY score_range DESC) - size AS higher FROM sizes)
+SELECT s.customerID, p.gender, p.tenure, b.Contract, b.MonthlyCharges, s.churn_probability, s.risk_band, s.recommended_action,
+       higher + row_number() OVER (PARTITION BY s.score_range ORDER BY s.churn_probability DESC NULLS LAST, s.customerID) AS position
+FROM ranged s JOIN above USING (score_range)
+LEFT JOIN {profile} p ON s.customerID = p.customerID LEFT JOIN {billing} b ON s.customerID = b.customerID"""
 
 
 def revenue_at_risk(customers: DataFrame) -> DataFrame:

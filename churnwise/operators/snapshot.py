@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +25,20 @@ def with_extracted_at(bronze: DataFrame, manifest: DataFrame, files_bound: int |
     return bronze.join(broadcast_if_bounded(loads, files_bound), ["_source_file", "_ingested_at"])
 
 
-def latest_per_customer(records: DataFrame) -> DataFrame:
-    """Keep the newest record per customer key.
+def latest_per_customer(records: DataFrame, per: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Keep the newest record per customer key, and per value of the columns ``per``.
 
     The newest record is a ``max`` over a struct that leads with the recency
     columns. It is an ordinary aggregate, combined within each task before the
     shuffle, so a key that holds a large share of all rows (such as the
-    placeholder ID) never lands in one task as a whole.
+    placeholder ID) never lands in one task as a whole. Columns named in ``keep``
+    stay beside those of the snapshot.
     """
     keyed = records.withColumn("_key", customer_key(F.col("customerID"))).where(
         F.col("_key").isNotNull())
-    payload = [c for c in SNAPSHOT_COLUMNS if c not in RECENCY]
-    best = keyed.groupBy("_key").agg(F.max(F.struct(*RECENCY, *payload)).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in SNAPSHOT_COLUMNS])
+    payload = [c for c in [*SNAPSHOT_COLUMNS, *keep] if c not in RECENCY]
+    best = keyed.groupBy("_key", *[F.col(c).alias(f"_per_{c}") for c in per]).agg(F.max(F.struct(*RECENCY, *payload)).alias("_best"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in [*SNAPSHOT_COLUMNS, *keep]])
 
 
 def merge_snapshot(current: DataFrame | None, incoming: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,35 +93,39 @@ def box_stats(df: DataFrame, value: str, group: str, approx_accuracy: int | None
 CORRELATION_VARIABLES = MODEL_FEATURES + [LABEL]
 
 
+MOMENTS = ["n", "x", "y", "xx", "yy", "xy"]
+
+
 def correlation_matrix(df: DataFrame, variables=None) -> DataFrame:
     """Pearson r for every ordered pair of variables, with pairwise deletion of nulls.
 
-    Each row contributes one (pair, x, y) row per unordered pair; the pairs are
-    aggregated with Spark's numerically stable ``regr_sxx``/``regr_syy``/``regr_sxy``
-    (which skip rows where either side is null), combined within each task before
-    the shuffle, so only one small row per pair and task is exchanged. A
-    constant variable or fewer than two complete rows gives null.
+    Each task adds up one matrix per moment (the pairs' counts, sums, squares and
+    products), and the shuffle brings one small row per pair and task. Values are
+    taken from their column's mean, which keeps the sums exact enough to subtract.
+    A constant variable or fewer than two complete rows gives null.
     """
     variables = list(variables or CORRELATION_VARIABLES)
-    pairs = [(i, j) for i in range(len(variables)) for j in range(i, len(variables))]
-    cells = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                 F.col(variables[i]).cast("double").alias("x"), F.col(variables[j]).cast("double").alias("y"))
-        for i, j in pairs
-    ])
-    long_form = df.select(F.explode(cells).alias("_c")).select("_c.*")
-    moments = long_form.groupBy("i", "j").agg(
-        F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"),
-        F.regr_syy(F.col("y"), F.col("x")).alias("syy"),
-        F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
-    )
-    valid = (F.col("sxx") > 0) & (F.col("syy") > 0)
-    raw = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
-    r = F.when(valid, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(raw))
+    values = df.select(*[F.nullif(F.col(v).cast("double"), F.lit(float("nan"))).alias(v) for v in variables])
+    means = [m or 0.0 for m in values.agg(*[F.avg(v) for v in variables]).first()]
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(means)
+        total = np.zeros((len(MOMENTS), size, size))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(np.float64) - means
+            there = ~np.isnan(x)
+            x, there = np.where(there, x, 0.0), there.astype(np.float64)
+            sums, squares = x.T @ there, (x * x).T @ there
+            total += [there.T @ there, sums, sums.T, squares, squares.T, x.T @ x]
+        i, j = (index.ravel() for index in np.indices((size, size)))
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (i, j, *total.reshape(len(MOMENTS), -1))], names=["i", "j", *MOMENTS])
+
+    summed = values.mapInArrow(moments, ", ".join(["i bigint", "j bigint", *[f"{m} double" for m in MOMENTS]])).groupBy("i", "j").agg(
+        *[F.sum(m).alias(m) for m in MOMENTS])
+    spread_x, spread_y = (F.col(s + s) - F.col(s) * F.col(s) / F.col("n") for s in "xy")
+    # a constant's squares differ from its squared sum by rounding only
+    varies = (F.col("n") > 1) & (spread_x > F.col("xx") * 1e-12) & (spread_y > F.col("yy") * 1e-12)
+    raw = (F.col("xy") - F.col("x") * F.col("y") / F.col("n")) / F.sqrt(spread_x * spread_y)
+    r = F.when(varies, F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))))
     names = F.array(*[F.lit(v) for v in variables])
-    upper = moments.select(F.col("i"), F.col("j"), r.alias("r"))
-    # the 13 x 13 matrix is symmetric: mirror the upper triangle
-    mirrored = upper.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
-    full = upper.unionByName(mirrored)
-    return full.select(F.element_at(names, F.col("i") + 1).alias("x"),
-                       F.element_at(names, F.col("j") + 1).alias("y"), "r")
+    return summed.select(names[F.col("i")].alias("x"), names[F.col("j")].alias("y"), r.alias("r"))

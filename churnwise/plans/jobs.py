@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..columns import AUDIT_SCHEMA, BRONZE_SCHEMA, EXPORT_COLUMNS, SNAPSHOT_COLUMNS
+from ..columns import AUDIT_SCHEMA, BRONZE_SCHEMA, EXPORT_COLUMNS, SCORE_COLUMNS
 from ..operators import bronze as bronze_ops
 from ..operators import dashboard, history, metrics, sampling, scores
 from ..operators import features as feature_ops
@@ -24,7 +25,6 @@ from ..operators import silver as silver_ops
 from ..operators import snapshot as snapshot_ops
 from ..session import stored
 from ..sources.tables import TableStore, read_csv_export, write_single_csv
-from .keyed import read_keyed, upsert_newest
 from .pipeline import DEFAULT_MODEL, ChurnPipeline
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,9 @@ AUDIT_TABLE = "bronze_ingestion_log"
 SNAPSHOT_TABLE = "customer_snapshot"
 ENGINEERED_TABLE = "silver_features_engineered"
 GOLD_TABLE = "gold_churn_scores"
+RETENTION_SCORES = "retention_scores"
+LISTED_TABLE = "retention_listed"
+CHANGES_TABLE = "retention_changes"
 MODEL_FOLDER = "models/churn_gbt_tuned"
 BASELINE_KW = dict(model_ops.BASELINE)
 BASELINE_MODEL_FOLDER = "models/churn_gbt_baseline"
@@ -108,15 +111,16 @@ def high_null_warnings(pipe: ChurnPipeline) -> DataFrame:
 
 
 def snapshot_merge_job(pipe: ChurnPipeline, store: TableStore, bronze: DataFrame | None = None) -> DataFrame:
-    """Upsert Bronze rows into the stored customer snapshot by key.
+    """Merge Bronze rows into the stored customer snapshot by key.
 
     New customers are inserted and a stored record is replaced only by a newer
-    one.
+    one. The table holds one row per customer after every run.
     """
     bronze = bronze if bronze is not None else pipe.bronze
     incoming = snapshot_ops.with_extracted_at(bronze, pipe.manifest, pipe.files_bound)
-    upsert_newest(store, SNAPSHOT_TABLE, incoming, snapshot_ops.latest_per_customer, SNAPSHOT_COLUMNS)
-    return read_keyed(store, SNAPSHOT_TABLE, snapshot_ops.latest_per_customer, SNAPSHOT_COLUMNS)
+    current = store.read(SNAPSHOT_TABLE) if store.exists(SNAPSHOT_TABLE) else None
+    store.overwrite(SNAPSHOT_TABLE, snapshot_ops.merge_snapshot(current, incoming))
+    return store.read(SNAPSHOT_TABLE)
 
 
 def _report_rows(name: str, table: DataFrame) -> None:
@@ -230,23 +234,85 @@ def load_model(store: TableStore, folder: str = MODEL_FOLDER):
     return PipelineModel.load(store.path(folder))
 
 
+def register_retention_view(store: TableStore, scores_table: str) -> DataFrame:
+    """Register the retention list over a stored table of scores and the Silver entity tables.
+
+    The view is read anew each time, in every session of the application: it
+    shows whatever its tables hold then.
+    """
+    tables = [store.publish(name) for name in (scores_table, "silver_customer_profile", "silver_account_billing")]
+    store.spark.sql(f"CREATE OR REPLACE VIEW {scores.RETENTION_VIEW} AS {scores.retention_view_sql(*tables)}")
+    return store.spark.table(scores.RETENTION_VIEW)
+
+
+def store_entities(pipe: ChurnPipeline, store: TableStore) -> None:
+    """Store the Silver entity tables that the retention view reads."""
+    for name in ("silver_customer_profile", "silver_account_billing"):
+        store.overwrite(name, pipe.silver_entities[name])
+
+
 def gold_score_publish(pipe: ChurnPipeline, store: TableStore, model) -> DataFrame:
     """Score every engineered customer, replace Gold and register the retention view.
 
-    Customers with a null feature or label get a null probability, band and action.
+    Customers with a null feature get a null probability, band and action.
     """
-    engineered = pipe.engineered
-    scored = model_ops.predict(model, engineered, keep=("customerID", model_ops.LABEL))
-    scored = scored.withColumn("churn_probability",
-                               F.when(F.col(model_ops.LABEL).isNotNull(), F.col("churn_probability")))
-    gold = scores.gold_scores(scored)
-    store.overwrite(GOLD_TABLE, gold)
-    written = store.read(GOLD_TABLE)
-    view = scores.retention_list(
-        written.withColumn("model_name", F.lit("gold")), pipe.silver_entities["silver_customer_profile"],
-        pipe.silver_entities["silver_account_billing"], "gold")
-    view.createOrReplaceTempView(scores.RETENTION_VIEW)
-    return written
+    store.overwrite(GOLD_TABLE, scores.gold_scores(model_ops.predict(model, pipe.engineered, keep=("customerID",))))
+    store_entities(pipe, store)
+    register_retention_view(store, GOLD_TABLE)
+    return store.read(GOLD_TABLE)
+
+
+def retention_view_job(pipe: ChurnPipeline, store: TableStore, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Store the current scores of ``model`` with the entity tables, and register the retention view over them."""
+    refresh_retention(pipe, store, model)
+    return register_retention_view(store, RETENTION_SCORES)
+
+
+def refresh_retention(pipe: ChurnPipeline, store: TableStore, model: str = DEFAULT_MODEL) -> None:
+    """Replace the tables behind the retention view; the view follows."""
+    banded = pipe.scored_bands.where(F.col("model_name") == model).select("customerID", *SCORE_COLUMNS)
+    store.overwrite(RETENTION_SCORES, banded)
+    store_entities(pipe, store)
+
+
+CRM_COLUMNS = EXPORT_COLUMNS[1:]  # after the customer ID
+
+
+def retention_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """``change, customerID`` and the listed columns of every customer whose row differs between two lists.
+
+    ``added`` and ``changed`` rows hold the new values, ``removed`` ones the last listed.
+    """
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("customerID", F.struct(*CRM_COLUMNS).alias(name))
+
+    both = listed(before, "old").join(listed(now, "new"), "customerID", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.select(change.alias("change"), "customerID", F.coalesce("new", "old").alias("row")).select("change", "customerID", "row.*")
+
+
+def retention_delta_job(pipes: Iterable[ChurnPipeline], store: TableStore) -> DataFrame:
+    """Refresh the retention list from each pipeline in turn and export what changed since the refresh before.
+
+    The view is declared once and follows its tables. Changes are written as CSV
+    with a header line, in a folder per refresh, and returned together with the
+    number of their refresh.
+    """
+    view = None
+    for number, pipe in enumerate(pipes, 1):
+        if number == 1:
+            retention_view_job(pipe, store)
+        else:
+            refresh_retention(pipe, store)
+        view = store.spark.table(scores.RETENTION_VIEW)
+        listed = view.where(F.col("risk_band").isNotNull() & F.col("Contract").isNotNull()).select("customerID", *CRM_COLUMNS)
+        before = store.read(LISTED_TABLE) if number > 1 else listed.limit(0)
+        store.overwrite(LISTED_TABLE, listed)
+        changes = retention_changes(before, store.read(LISTED_TABLE)).select(F.lit(number).cast("bigint").alias("refresh"), "*")
+        store.append(CHANGES_TABLE, changes)
+        exported = store.read(CHANGES_TABLE).where(F.col("refresh") == number).drop("refresh")
+        exported.write.option("header", True).option("escape", '"').csv(store.path(f"exports/retention_changes_{number}"))
+    return store.read(CHANGES_TABLE)
 
 
 def retention_export_job(pipe: ChurnPipeline, folder: str, bands=None, contracts=None,

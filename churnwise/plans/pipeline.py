@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..columns import BRONZE_COLUMNS
@@ -21,7 +21,7 @@ from ..operators import history
 from ..operators import scores as score_ops
 from ..operators import silver as silver_ops
 from ..operators import snapshot as snapshot_ops
-from ..operators.joins import text_table_bound
+from ..operators.joins import broadcast_if_bounded, text_table_bound
 from ..session import checkpoint_root
 from ..sources import landing
 
@@ -43,6 +43,14 @@ class ChurnPipeline:
         pipe.__dict__["lines"] = lines
         return pipe
 
+    def until(self, time: Column) -> "ChurnPipeline":
+        """A pipeline over what had landed, and the scores that had been made, before ``time``."""
+        files = self.files.where(F.col("landed_at") < time)
+        lines = self.lines.join(broadcast_if_bounded(files.select("file_id"), self.files_bound), "file_id", "left_semi")
+        pipe = ChurnPipeline.from_frames(self.spark, files, lines, self.materialize)
+        pipe.__dict__["scores_raw"] = self.scores_raw.where(F.col("scored_at") < time)
+        return pipe
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df

@@ -280,12 +280,26 @@ def scores_with_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_view(spark: SparkSession, folder: str) -> DataFrame:
-    p = pipeline(spark, folder)
-    e = p.silver_entities
-    view = scores.retention_list(p.scored_bands, e["silver_customer_profile"],
-                                 e["silver_account_billing"], DEFAULT_MODEL)
-    view.createOrReplaceTempView(scores.RETENTION_VIEW)
-    return spark.table(scores.RETENTION_VIEW)
+    """The CRM retention list, registered as a view that follows its tables."""
+    p, s = pipeline(spark, folder), store(spark, folder)
+    return _once(spark, folder, "retention_view", lambda: jobs.retention_view_job(p, s))
+
+
+def retention_delta_export(spark: SparkSession, folder: str, until=("2025-10-01", "2025-11-01", "2025-12-01")) -> DataFrame:
+    """Changes of the retention list at each of several refreshes, exported to the CRM as they occur.
+
+    Each refresh takes the deliveries and scores from before one of the times in
+    ``until``; the last takes everything.
+    """
+    whole = pipeline(spark, folder)
+
+    def taken(time: str | None) -> ChurnPipeline:
+        if time is None:
+            return whole
+        return whole.until(F.lit(time).cast("timestamp"))
+
+    fresh = TableStore(spark, run_folder(spark, "retention-changes"))
+    return _once(spark, folder, f"retention_changes {until}", lambda: jobs.retention_delta_job(map(taken, [*until, None]), fresh))
 
 
 def revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,52 +316,59 @@ def score_outcome_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return history.score_outcomes(p.scores_raw, p.records)
 
 
-def filter_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline(spark, folder).filtered()
+def filter_segments(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    """Scored customers of the chosen risk bands and contracts; None chooses all, here and on every page below."""
+    return pipeline(spark, folder).filtered(bands, contracts)
 
 
 def distinct_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.distinct_contracts(pipeline(spark, folder).engineered)
 
 
-def search_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.search_customers(pipeline(spark, folder).filtered())
+def search_customers(spark: SparkSession, folder: str, pattern: str = "^9[0-9]{2}1-a", bands=None, contracts=None) -> DataFrame:
+    return dashboard.search_customers(pipeline(spark, folder).filtered(bands, contracts), pattern)
+
+
+def customer_explorer_page(spark: SparkSession, folder: str, bands=("High", "Medium"), contracts=("month-to-month",),
+                           pattern: str = "-Q") -> DataFrame:
+    """The customer explorer for a chosen filter and search text; None chooses every band or contract."""
+    return dashboard.explorer_page(pipeline(spark, folder).filtered(bands, contracts), pattern)
 
 
-def ranked_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.ranked_customers(pipeline(spark, folder).filtered())
+def ranked_customers(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    return dashboard.ranked_customers(pipeline(spark, folder).filtered(bands, contracts))
 
 
-def top_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.top_risk_customers(pipeline(spark, folder).filtered())
+def top_risk_customers(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    return dashboard.top_risk_customers(pipeline(spark, folder).filtered(bands, contracts))
 
 
-def sample_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.sample_customers(pipeline(spark, folder).filtered())
+def sample_customers(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    return dashboard.sample_customers(pipeline(spark, folder).filtered(bands, contracts))
 
 
-def risk_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.risk_kpis(pipeline(spark, folder).filtered())
+def risk_kpis(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    return dashboard.risk_kpis(pipeline(spark, folder).filtered(bands, contracts))
 
 
-def risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.risk_distribution(spark, pipeline(spark, folder).filtered())
+def risk_distribution(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    return dashboard.risk_distribution(spark, pipeline(spark, folder).filtered(bands, contracts))
 
 
-def export_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.export_summary(pipeline(spark, folder).filtered())
+def export_summary(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    return dashboard.export_summary(pipeline(spark, folder).filtered(bands, contracts))
 
 
-def dashboard_churn_by_contract(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.churn_by_contract(pipeline(spark, folder).filtered())
+def dashboard_churn_by_contract(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    return dashboard.churn_by_contract(pipeline(spark, folder).filtered(bands, contracts))
 
 
-def charges_box_by_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return _box_by_risk(pipeline(spark, folder).filtered(), None)
+def charges_box_by_risk(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    return _box_by_risk(pipeline(spark, folder).filtered(bands, contracts), None)
 
 
-def approx_charges_box_by_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return _box_by_risk(pipeline(spark, folder).filtered(), 10_000)
+def approx_charges_box_by_risk(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
+    return _box_by_risk(pipeline(spark, folder).filtered(bands, contracts), 10_000)
 
 
 def _box_by_risk(filtered: DataFrame, accuracy) -> DataFrame:
@@ -505,9 +526,8 @@ def model_persistence(spark: SparkSession, folder: str) -> DataFrame:
     s, fitted = store(spark, folder), _model(spark, folder)
     target = s.path("models/persistence_check")
     fitted.write().overwrite().save(target)
-    rows_path = s.path("model_input_rows")
     s.overwrite("model_input_rows", sampling.model_input_rows(pipeline(spark, folder).engineered))
-    rows = s.read("model_input_rows")
+    rows, rows_path = s.read("model_input_rows"), s.location("model_input_rows")
     before = model_ops.predict(fitted, rows).select("customerID", F.col("churn_probability").alias("p_before"))
     fresh = spark.newSession()
     reloaded = PipelineModel.read().session(fresh).load(target)

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..columns import BRONZE_COLUMNS, BRONZE_SCHEMA
 
+VERSION = "version bigint, folder string"
+
 
 class TableStore:
-    """Named tables under ``root``: ``<root>/<name>`` Parquet folders.
+    """Named tables under ``root``, each a Parquet folder.
 
-    A table is replaced with ``overwrite`` and grown with ``append``. Bronze is
-    partitioned by its source file so that a re-delivered file replaces exactly
-    its own partition.
+    Replacing a table writes its new version beside the stored one and then
+    switches a pointer, a small table of its own. A write that stops midway leaves
+    the old rows in place, and who still reads the old version can finish.
+    Versions are never deleted here. One job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -27,24 +34,47 @@ class TableStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def _current(self, name: str) -> tuple[int, str]:
+        """Number and folder of the version in use; 0 and the plain name for a table never replaced."""
+        try:
+            known = self.spark.read.schema(VERSION).parquet(self.path(f"{name}.current"))
+        except AnalysisException:
+            return 0, name
+        return known.orderBy(F.desc("version")).first() or (0, name)
+
+    def location(self, name: str) -> str:
+        """The folder of the table's current version."""
+        return self.path(self._current(name)[1])
+
+    def _replace(self, name: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill the folder of a new version, then let readers use it."""
+        version = self._current(name)[0] + 1
+        folder = f"{name}_{version:06d}_{uuid.uuid4().hex[:8]}"  # an interrupted attempt may have left the same number
+        write(folder)
+        self.spark.createDataFrame([(version, folder)], VERSION).coalesce(1).write.mode("append").parquet(self.path(f"{name}.current"))
+        if "/" not in name and self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            self.publish(name)
+
+    def publish(self, name: str) -> str:
+        """Name the table in the catalog, for all sessions of the application; later versions follow. Returns the name."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{self.location(name)}`")
+        return f"{self.database}.{name}"
+
     def exists(self, name: str) -> bool:
-        from pyspark.errors import AnalysisException
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(self.location(name)).schema
         except AnalysisException:
             return False
         return True
 
-    def overwrite(self, name: str, df: DataFrame, partition_by=None) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+    def overwrite(self, name: str, df: DataFrame, partition_by=()) -> None:
+        self._replace(name, lambda folder: df.write.partitionBy(*partition_by).parquet(self.path(folder)))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by) -> None:
         """Replace only the partitions present in ``df``."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+         .partitionBy(*partition_by).parquet(self.location(name)))
 
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         """Declare an empty, typed table unless one already exists."""
@@ -53,7 +83,8 @@ class TableStore:
 
     def create_as_select(self, name: str, df: DataFrame, replace: bool = True) -> None:
         """Store a query result: replace the table, or keep an existing one untouched."""
-        df.write.mode("overwrite" if replace else "ignore").parquet(self.path(name))
+        if replace or not self.exists(name):
+            self.overwrite(name, df)
 
     def save_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> None:
         """Replace a table stored in ``buckets`` hash buckets of ``key``, sorted by it.
@@ -63,21 +94,21 @@ class TableStore:
         writes a single bucket file.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        (df.repartition(buckets, key).write.mode("overwrite").format("parquet")
-         .bucketBy(buckets, key).sortBy(key).option("path", self.path(name))
-         .saveAsTable(f"{self.database}.{name}"))
+        self._replace(name, lambda folder: (
+            df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+            .option("path", self.path(folder)).saveAsTable(f"{self.database}.{folder}")))
 
     def read_bucketed(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
+        return self.spark.table(f"{self.database}.{self._current(name)[1]}")
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").parquet(self.location(name))
 
     def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.location(name))
 
     # Bronze layout: partitioned by _source_file
     def write_bronze(self, name: str, bronze: DataFrame, replace_all: bool = True) -> None:
@@ -113,7 +144,6 @@ def write_single_csv(sorted_rows: DataFrame, folder: str) -> str:
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back in file order; ``position`` is the data line number."""
-    from pyspark.sql import functions as F
     df = (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
           .option("multiLine", True).option("nullValue", "").csv(path))
     # an unsplittable single file is read by one task, in file order

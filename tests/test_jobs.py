@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise import queries
-from churnwise.columns import CSV_COLUMNS, EXTRACT_LINE_SCHEMA
+from churnwise.columns import CSV_COLUMNS, EXTRACT_LINE_SCHEMA, SNAPSHOT_COLUMNS
 from churnwise.plans import jobs, keyed
 from churnwise.plans.pipeline import ChurnPipeline
 from churnwise.sources.tables import TableStore
@@ -108,6 +108,27 @@ def test_lines_may_land_after_their_delivery(spark, tmp_path):
     assert ingest.read_audit_log(store).count() == 3 and ingest.read_snapshot(store).count() == 9
 
 
+def test_a_redelivery_without_a_customer_withdraws_its_row(spark, tmp_path):
+    files, landed, checkpoint = (str(tmp_path / n) for n in ("files", "lines", "checkpoint"))
+    store, seen_files, seen_lines = TableStore(spark, str(tmp_path / "tables")), [], []
+    again = deliveries(spark, 3).withColumn("file_name", F.lit("f1.csv"))
+    # file 1 holds three customers, one of whom is also in the older file 2; its second delivery holds one line
+    older = deliveries(spark, 2).withColumn("extracted_at", F.lit("2024-01-01").cast("timestamp"))
+    shared = lines(spark, 2).withColumn("customerID", F.when(F.col("line_no") == 2, "id-1-2").otherwise(F.col("customerID")))
+    redelivered = lines(spark, 3, count=1).withColumn("customerID", F.lit("ID-1-1"))
+    for new_files, new_lines in ((deliveries(spark, 1).unionByName(older), lines(spark, 1).unionByName(shared)), (again, redelivered)):
+        new_files.coalesce(1).write.mode("append").parquet(files)
+        new_lines.write.mode("append").partitionBy("file_id").parquet(landed)
+        seen_files, seen_lines = [*seen_files, new_files], [*seen_lines, new_lines]
+        ingest.start_bronze_stream(spark, files, landed, store, checkpoint, update_snapshot=True).awaitTermination()
+    batch = ChurnPipeline.from_frames(spark, seen_files[0].unionByName(seen_files[1]), seen_lines[0].unionByName(seen_lines[1]))
+    found = ingest.read_snapshot(store)
+    assert sorted(r["customerID"] for r in found.collect()) == ["ID-1-1", "ID-2-1", "ID-2-3", "id-1-2"]
+    assert same_rows(found, batch.snapshot)
+    keyed.compact(store, ingest.SNAPSHOT_TABLE, ingest._latest_per_file, [*SNAPSHOT_COLUMNS, "_load"])
+    assert same_rows(ingest.read_snapshot(store), batch.snapshot)
+
+
 def test_overview_follows_the_chosen_band_and_contract(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     whole, part = ({(r["panel"], r["item"]): r["value"] for r in queries.retention_overview_dashboard(spark, folder, *chosen).collect()}
