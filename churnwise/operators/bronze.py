@@ -8,22 +8,16 @@ earlier copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..columns import BRONZE_COLUMNS, CSV_COLUMNS, DOUBLE_CSV_COLUMNS, TEXT_CSV_COLUMNS
 from ..functions.text import null_if_missing, null_if_nan
+from ..session import stored
 from .joins import broadcast_if_bounded
-from .ranking import bucketed_positions
 
 BRONZE_TABLE = "bronze_raw_telco"
 REQUIRED_COLUMNS = ("customerID", "Churn")
-# Lines of one file are numbered in ranges of this many line numbers at a time,
-# so a very large file is spread over many tasks.
-LINE_BUCKET = 1 << 20
-# A line captured more often than this is expanded in ranges of this many row ids,
-# spread over tasks, so no task builds or emits one huge group of copies.
-COPY_RANGE = 1 << 16
 
 
 def clean_missing(lines: DataFrame) -> DataFrame:
@@ -67,15 +61,14 @@ def load_manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def bronze_rows(files: DataFrame, lines: DataFrame, manifest: DataFrame | None = None,
-                files_bound: int | None = None, copies_bound: int | None = None) -> DataFrame:
+                files_bound: int | None = None) -> DataFrame:
     """The Bronze table: kept loads' lines with ``_ingested_at``, ``_source_file``, ``_row_id``.
 
     ``_row_id`` numbers a load's lines 1..n in line order; copies of a captured
-    line take consecutive numbers. Copies are first collapsed into one row with a
-    count (combined before the shuffle, so a heavily copied line costs one row),
-    positions are computed per range of line numbers, and copies are expanded
-    again at the end. ``copies_bound`` (from :func:`max_line_copies`), when
-    given, lets a load without heavily copied lines skip the spread expansion.
+    line take consecutive numbers. All lines are sorted once and stored with their
+    place in their partition. How many lines of a file the partitions before hold,
+    one small row per file and partition, turns places into numbers. Copies may
+    stand in any order, so a line that was captured often is spread over partitions.
     """
     manifest = manifest if manifest is not None else load_manifest(files, lines)
     kept = manifest.where("kept").select(
@@ -84,50 +77,14 @@ def bronze_rows(files: DataFrame, lines: DataFrame, manifest: DataFrame | None =
         F.col("landed_at").alias("_ingested_at"),
     )
     landed = clean_missing(lines).join(broadcast_if_bounded(kept, files_bound), "file_id")
-    group_cols = ["file_id", "_source_file", "_ingested_at", "line_no", *CSV_COLUMNS]
-    distinct_lines = landed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_copies"))
-    tie_break = [F.col(c).asc_nulls_first() for c in CSV_COLUMNS]
-    positioned = bucketed_positions(
-        distinct_lines,
-        partition_cols=["file_id"],
-        bucket=F.floor(F.col("line_no") / F.lit(LINE_BUCKET)),
-        order_cols=[F.col("line_no"), *tie_break],
-        weight=F.col("_copies"),
-        out="_before",
-    )
-    return expand_copies(positioned, positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"),
-                         copies_bound)
-
-
-def max_line_copies(lines: DataFrame) -> int:
-    """The most data lines any (file, line number) holds: an upper bound on a line's copies.
-
-    Only the two key columns are read and counts combine before the shuffle.
-    """
-    per_line = lines.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("_n"))
-    row = per_line.agg(F.max("_n").alias("_max")).first()
-    return int(row["_max"] or 0)
-
-
-def expand_copies(positioned: DataFrame, partitions, copies_bound: int | None = None) -> DataFrame:
-    """One row per captured copy, ``_row_id`` = ``_before`` + 1 .. ``_before`` + ``_copies``.
-
-    Lines with few copies are expanded where they are, keeping each file's rows
-    together. A heavily copied line first becomes one row per range of
-    ``COPY_RANGE`` ids; the ranges are spread over ``partitions`` tasks (a fixed
-    count, which adaptive execution does not merge back) and expanded there.
-    """
-    last = F.col("_before") + F.col("_copies")
-    in_place = F.explode(F.sequence(F.col("_before") + 1, last))
-    if copies_bound is not None and copies_bound <= COPY_RANGE:
-        return positioned.withColumn("_row_id", in_place).select(*BRONZE_COLUMNS)
-    light = positioned.where(F.col("_copies") <= COPY_RANGE).withColumn("_row_id", in_place)
-    ranges = positioned.where(F.col("_copies") > COPY_RANGE).withColumn(
-        "_range", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / COPY_RANGE))))
-    start = F.col("_before") + F.col("_range") * COPY_RANGE + 1
-    heavy = ranges.repartition(int(partitions), "file_id", "line_no", "_range").withColumn(
-        "_row_id", F.explode(F.sequence(start, F.least(last, start + (COPY_RANGE - 1)))))
-    return light.select(*BRONZE_COLUMNS).unionByName(heavy.select(*BRONZE_COLUMNS))
+    order = ["file_id", "line_no", F.xxhash64(*CSV_COLUMNS), F.monotonically_increasing_id()]
+    placed = stored(landed.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "bronze-lines")
+    part = F.shiftright("_place", 33)
+    held = placed.groupBy("file_id", part.alias("_part")).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("file_id").orderBy("_part")
+    starts = held.select("file_id", "_part", (F.sum("_size").over(earlier) - F.col("_size") - F.col("_first") + 1).alias("_shift"))
+    return placed.withColumn("_part", part).join(broadcast_if_bounded(starts, files_bound), ["file_id", "_part"]).withColumn(
+        "_row_id", F.col("_place") + F.col("_shift")).select(*BRONZE_COLUMNS)
 
 
 def audit_rows(manifest: DataFrame) -> DataFrame:

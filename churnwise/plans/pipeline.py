@@ -2,9 +2,9 @@
 
 ``ChurnPipeline`` names every intermediate result once. Each property is a
 DataFrame plan; with ``materialize=True`` the results that many queries share
-(Bronze, the snapshot, the engineered table, current scores) are checkpointed
-to the shared checkpoint folder the first time they are used, so later queries
-read them instead of recomputing them, and their lineage is cut.
+(the snapshot, the engineered table, current scores) are stored as Parquet in the
+shared checkpoint folder the first time they are used, so later queries read the
+columns that they need instead of recomputing them. Bronze is always stored.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..columns import BRONZE_COLUMNS
 from ..operators import bronze as bronze_ops
 from ..operators import features as feature_ops
 from ..operators import history
@@ -22,7 +21,7 @@ from ..operators import scores as score_ops
 from ..operators import silver as silver_ops
 from ..operators import snapshot as snapshot_ops
 from ..operators.joins import broadcast_if_bounded, text_table_bound
-from ..session import checkpoint_root
+from ..session import checkpoint_root, stored
 from ..sources import landing
 
 DEFAULT_MODEL = "gbt_tuned"
@@ -54,8 +53,7 @@ class ChurnPipeline:
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        return stored(df, "layer")
 
     # landing tables
     @cached_property
@@ -86,9 +84,7 @@ class ChurnPipeline:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        rows = bronze_ops.bronze_rows(self.files, self.lines, self.manifest, self.files_bound,
-                                      bronze_ops.max_line_copies(self.lines))
-        return self._keep(rows).select(*BRONZE_COLUMNS)
+        return bronze_ops.bronze_rows(self.files, self.lines, self.manifest, self.files_bound)
 
     # snapshot and Silver
     @cached_property
@@ -112,7 +108,11 @@ class ChurnPipeline:
         # co-locate by customer so the four projections join back without a shuffle; an
         # explicit partition count keeps adaptive execution from coalescing the layout away
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._keep(cleaned.repartition(parts, "customerID"))
+        spread = cleaned.repartition(parts, "customerID")
+        if not self.materialize:
+            return spread
+        checkpoint_root(self.spark)
+        return spread.checkpoint(eager=True)
 
     @cached_property
     def silver_entities(self) -> dict[str, DataFrame]:

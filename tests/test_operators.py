@@ -193,9 +193,8 @@ def test_positions_match_a_single_window(spark):
     assert got == want
 
 
-def test_bronze_row_ids_across_buckets_and_copies(spark, monkeypatch):
+def test_bronze_row_ids_across_partitions_and_copies(spark):
     from churnwise.operators import bronze
-    monkeypatch.setattr(bronze, "LINE_BUCKET", 4)
     ts = datetime.datetime(2024, 1, 1)
     files = spark.createDataFrame([(1, "a.csv", "crm_core", ts, ts, None), (2, "b.csv", "crm_core", ts, ts, None)],
                                   "file_id bigint, file_name string, source_system string, extracted_at timestamp, "
@@ -212,28 +211,25 @@ def test_bronze_row_ids_across_buckets_and_copies(spark, monkeypatch):
     assert [r["customerID"] for r in rows] == [f"v{n}" for n in line_nos]
 
 
-@pytest.mark.parametrize("copy_range, copies_bound", [(2, None), (2, 7), (8, 7)])
-def test_heavily_copied_lines_are_expanded_in_ranges(spark, monkeypatch, copy_range, copies_bound):
+def test_a_line_captured_often_is_numbered_by_many_tasks(spark):
     from churnwise.operators import bronze
-    monkeypatch.setattr(bronze, "LINE_BUCKET", 4)
-    monkeypatch.setattr(bronze, "COPY_RANGE", copy_range)
     ts = datetime.datetime(2024, 1, 1)
-    files = spark.createDataFrame([(1, "a.csv", "crm_core", ts, ts, None)],
+    files = spark.createDataFrame([(1, "a.csv", "crm_core", ts, ts, None), (2, "b.csv", "crm_core", ts, ts, None)],
                                   "file_id bigint, file_name string, source_system string, extracted_at timestamp, "
                                   "landed_at timestamp, declared_rows bigint")
-    cols = ", ".join(f"{c} {'bigint' if c in ('SeniorCitizen', 'tenure') else 'double' if c == 'MonthlyCharges' else 'string'}"
-                     for c in CSV_COLUMNS)
-    # line 2 is captured 7 times and line 6 five times: more than one range of two ids each
-    line_nos = [1, 2, 2, 2, 2, 2, 2, 2, 3, 6, 6, 6, 6, 6, 7]
-    lines = spark.createDataFrame(
-        [(1, n, *[f"v{n}" if c == "customerID" else None for c in CSV_COLUMNS]) for n in line_nos],
-        "file_id bigint, line_no bigint, " + cols)
-    assert bronze.max_line_copies(lines) == 7
-    rows = bronze.bronze_rows(files, lines, copies_bound=copies_bound).orderBy("_row_id").collect()
+    numbers = spark.range(0, 6000).select((F.col("id") % 2 + 1).alias("file_id"), F.when(F.col("id") < 4000, 2).otherwise(F.col("id")).alias("line_no"))
+    empty = [F.lit(None).cast("bigint" if c in ("SeniorCitizen", "tenure") else "double" if c == "MonthlyCharges" else "string").alias(c)
+             for c in CSV_COLUMNS if c != "customerID"]
+    lines = numbers.repartition(5).select("file_id", "line_no", F.concat(F.lit("v"), "line_no").alias("customerID"), *empty)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small partitions stay apart
+    try:
+        rows = bronze.bronze_rows(files, lines)
+        found = sorted((r["_source_file"], r["_row_id"], r["customerID"]) for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     w = Window.partitionBy("file_id").orderBy("line_no")
-    want = lines.select("customerID", F.row_number().over(w).alias("rid")).orderBy("rid").collect()
-    assert [r["_row_id"] for r in rows] == [r["rid"] for r in want]
-    assert [r["customerID"] for r in rows] == [r["customerID"] for r in want]
+    want = lines.select("file_id", "customerID", F.row_number().over(w).alias("rid")).collect()
+    assert found == sorted((f"{'ab'[r['file_id'] - 1]}.csv", r["rid"], r["customerID"]) for r in want)
 
 
 @pytest.mark.parametrize("name", ["feature_engineering_job", "retention_view", "ranked_customers", "roc_auc",
