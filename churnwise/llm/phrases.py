@@ -11,6 +11,7 @@ These candidates go back to all shards that can hold them and are counted exactl
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +22,25 @@ from ..session import stored
 from .texts import IS_SPACE, hash_words, mix, window_hashes
 
 SHARD_BYTES = 6 << 20  # text mined at once, on average
-HASH_BITS = 48  # of a phrase's hash while candidates are sought; equal ones only add candidates
+SPARE_BITS = 7  # of a hash beyond those that number the bytes; phrases with equal ones only add candidates
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # a phrase never reaches across these
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 BETWEEN_WORDS = IS_SPACE | IS_BREAK
 TO_SPACE = bytes(32 if BETWEEN_WORDS[b] else b for b in range(256))
 LOCAL = "part int, shard int, phrases int, data binary"
-COUNTED = "lang string, phrase string, n bigint"
+COUNTED = "lang string, part int, size int, phrases binary, counts binary"
+FOUND = "lang string, phrase string, n bigint"
 
 
 def pack_counts(hashes: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted hashes with counts below 256, byte plane by byte plane, hashes as differences."""
-    steps = np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T[:HASH_BITS // 8]
+    steps = np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
     return pa.compress(steps.tobytes() + counts.astype(np.uint8).tobytes(), codec="zstd", asbytes=True)
 
 
 def unpack_counts(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(pa.decompress(data, size * (HASH_BITS // 8 + 1), codec="zstd"), dtype=np.uint8).reshape(-1, size)
-    steps = np.zeros((size, 8), dtype=np.uint8)
-    steps[:, :HASH_BITS // 8] = planes[:-1].T
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64), planes[-1]
+    planes = np.frombuffer(pa.decompress(data, size * 9, codec="zstd"), dtype=np.uint8).reshape(9, size)
+    return np.cumsum(np.ascontiguousarray(planes[:8].T).view(np.uint64).ravel(), dtype=np.uint64), planes[8]
 
 
 class ShardPhrases:
@@ -84,6 +84,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, support: int = 10, lang_
     size = F.octet_length("text") + 1
     total = rows.agg(F.sum(size)).first()[0] or 1
     shards = math.ceil(total / SHARD_BYTES)
+    bits = min(64, max(32, total.bit_length() + SPARE_BITS))
     rows = rows.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int")).drop("place")
 
     def local_support(held: int) -> int:
@@ -94,20 +95,22 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, support: int = 10, lang_
         F.col("held") * support > total).collect()}
     unseen = sum(large.values()) - len(large)
     widths = range(1, longest + 1)
+    borders = np.array([(part << bits) // shards for part in range(shards)] + [(1 << bits) - 1], dtype=np.uint64)  # of the hashes' parts
+    borders[-1] += np.uint64(bits < 64)
 
     def mine(table: pa.Table) -> pa.Table:
         texts = table.column("text").to_pylist()
         own = ShardPhrases(table.column("lang").to_pylist(), texts)
         least = local_support(sum(len(t) + 1 for t in texts))
-        hashes = np.sort(np.concatenate([own.phrases(w)[1] for w in widths]) >> np.uint64(64 - HASH_BITS))
+        hashes = np.sort(np.concatenate([own.phrases(w)[1] for w in widths]) >> np.uint64(64 - bits))
         first = np.flatnonzero(np.diff(hashes, prepend=np.uint64(1 << 63)) != 0)
         counts = np.diff(np.append(first, len(hashes)))
         hashes, counts = hashes[first][counts >= least], counts[counts >= least]
         # what a shard adds beyond its part of the bound; more than the support makes no difference
         counts = np.minimum(counts - least + 1, min(support, 255))
-        cuts = np.searchsorted(hashes >> np.uint64(HASH_BITS - 32), [(g << 32) // shards for g in range(shards + 1)])
+        cuts = np.searchsorted(hashes, borders)
         shard = table.column("shard")[0].as_py()
-        return _local([(g, shard, b - a, pack_counts(hashes[a:b], counts[a:b])) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
+        return _table(LOCAL, [(g, shard, b - a, pack_counts(hashes[a:b], counts[a:b])) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
 
     def choose(table: pa.Table) -> pa.Table:
         own = [unpack_counts(*row) for row in zip(table.column("data").to_pylist(), table.column("phrases").to_pylist())]
@@ -118,28 +121,47 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, support: int = 10, lang_
         candidates = hashes[first][np.add.reduceat(counts, first, dtype=np.int64) + unseen >= min(support, 255)]
         reported = [(shard, held[_is_in(held, candidates)]) for shard, (held, _) in zip(table.column("shard").to_pylist(), own)
                     if shard not in large]
-        return _local([(0, shard, len(some), pack_counts(some, np.zeros(len(some))))
+        return _table(LOCAL, [(0, shard, len(some), pack_counts(some, np.zeros(len(some))))
                        for shard, some in [*reported, *((shard, candidates) for shard in large)] if len(some)])
 
     def count(texts: pa.Table, candidates: pa.Table) -> pa.Table:
         own = ShardPhrases(texts.column("lang").to_pylist(), texts.column("text").to_pylist())
         wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *[unpack_counts(*row)[0] for row in zip(
             candidates.column("data").to_pylist(), candidates.column("phrases").to_pylist())]]))
-        langs, phrases, numbers = [*own.langs], [None] * len(own.langs), np.bincount(own.lang, minlength=len(own.langs)).tolist()
+        out = [(lang, -1, 0, b"", np.array([n]).tobytes()) for lang, n in zip(own.langs, np.bincount(own.lang, minlength=len(own.langs)))]
+        keys, phrases, numbers = [], [], []
         for width in widths:
             at, hashes = own.phrases(width)
-            some = _is_in(hashes >> np.uint64(64 - HASH_BITS), wanted)
+            short = hashes >> np.uint64(64 - bits)
+            some = _is_in(short, wanted)
             _, first, found = np.unique(hashes[some], return_index=True, return_counts=True)
             begins = at[some][first]
-            langs += own.langs[own.lang[begins]].tolist()
+            keys.append(own.lang[begins] * shards + np.searchsorted(borders, short[some][first], side="right") - 1)
             phrases += own.written(begins, width)
-            numbers += found.tolist()
-        return pa.table({"lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.string()), "n": pa.array(numbers, pa.int64())})
+            numbers.append(found)
+        key, numbers = np.concatenate(keys), np.concatenate(numbers)
+        # phrases of one language and part travel together in order, which packs them best
+        order = sorted(range(len(phrases)), key=lambda i: (key[i], phrases[i]))
+        cuts = np.flatnonzero(np.diff(key[order], prepend=-1, append=-1)) if order else np.zeros(0, np.int64)
+        for a, b in zip(cuts, cuts[1:]):
+            lines = "\n".join([phrases[i] for i in order[a:b]]).encode()
+            lang, part = divmod(int(key[order[a]]), shards)
+            out.append((own.langs[lang], part, len(lines), pa.compress(lines, codec="zstd", asbytes=True), numbers[order[a:b]].tobytes()))
+        return _table(COUNTED, out)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        held: Counter[str | None] = Counter()
+        for size, lines, counts in zip(*[table.column(c).to_pylist() for c in ("size", "phrases", "counts")]):
+            phrases = pa.decompress(lines, size, codec="zstd", asbytes=True).decode().split("\n") if size else [None]
+            for phrase, n in zip(phrases, np.frombuffer(counts, dtype=np.int64).tolist()):
+                held[phrase] += n
+        lang = table.column("lang")[0].as_py()
+        return _table(FOUND, [(lang, phrase, n) for phrase, n in held.items() if phrase is None or n >= support])
 
     grouped = rows.groupBy("shard")
     candidates = grouped.applyInArrow(mine, LOCAL).groupBy("part").applyInArrow(choose, LOCAL)
     counted = grouped.cogroup(candidates.groupBy("shard")).applyInArrow(count, COUNTED)
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= support))
+    return counted.groupBy("lang", "part").applyInArrow(add_up, FOUND)
 
 
 def collocations(docs: DataFrame, longest: int = 3, support: int = 10, inside_percent: int = 50, top: int | None = None,
@@ -190,9 +212,13 @@ def collocations(docs: DataFrame, longest: int = 3, support: int = 10, inside_pe
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "cut.a", "cut.l", "cut.r", "n", "cut.score")
 
 
-def _local(rows: list[tuple]) -> pa.Table:
-    kinds = {"part": pa.int32(), "shard": pa.int32(), "phrases": pa.int32(), "data": pa.binary()}
-    return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 4, kinds.values())], names=list(kinds))
+KINDS = {"string": pa.string(), "binary": pa.binary(), "int": pa.int32(), "bigint": pa.int64()}
+
+
+def _table(schema: str, rows: list[tuple]) -> pa.Table:
+    fields = [field.split() for field in schema.split(", ")]
+    columns = list(zip(*rows)) or [[]] * len(fields)
+    return pa.Table.from_arrays([pa.array(c, KINDS[kind]) for c, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])
 
 
 def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
