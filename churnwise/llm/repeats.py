@@ -23,35 +23,34 @@ from .texts import hash_words, window_hashes
 CHUNK_BYTES = 10 << 20  # text whose windows are reduced at once in a task
 GROUP_BYTES = 8 << 20  # text whose windows meet in one counting task, on average
 MIN_GROUPS = 64
+UNNAMED = 1 << 62  # rows without an id get numbers from here on
 PACKED = "part int, docs int, windows int, data binary"
 RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start:int,end:int>>, kept_text string"
 
 
-def pack(part: int, ids: np.ndarray, place: np.ndarray, hashes: np.ndarray | None = None) -> tuple:
-    """A row for ``PACKED``: windows given by document id, word position and, if sorted by it, hash.
+def pack(part: int, ids: np.ndarray, place: np.ndarray, hashes: np.ndarray) -> tuple:
+    """A row for ``PACKED``: windows given by document id, word position and hash.
 
     Numbers are stored byte plane by byte plane, hashes and ids as differences,
     so that the planes compress.
     """
     docs, at = np.unique(ids, return_inverse=True)
-    arrays = [np.diff(docs, prepend=0).astype(np.int64), at.astype(np.uint32), place.astype(np.uint32)]
-    if hashes is not None:
-        arrays.append(np.diff(hashes, prepend=np.uint64(0)))
+    arrays = [np.diff(docs, prepend=0).astype(np.int64), at.astype(np.uint32), place.astype(np.uint32),
+              np.diff(hashes, prepend=np.uint64(0))]
     planes = b"".join(a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in arrays)
     return part, len(docs), len(ids), pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def unpack(docs: int, windows: int, data: bytes, hashed: bool) -> list[np.ndarray]:
-    """The ids, positions and, if ``hashed``, hashes that ``pack`` was given."""
-    kinds = [(np.int64, docs), (np.uint32, windows), (np.uint32, windows)] + [(np.uint64, windows)] * hashed
+def unpack(docs: int, windows: int, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, positions and hashes that ``pack`` was given."""
+    kinds = [(np.int64, docs), (np.uint32, windows), (np.uint32, windows), (np.uint64, windows)]
     total = sum(np.dtype(k).itemsize * n for k, n in kinds)
     planes, offset, arrays = np.frombuffer(pa.decompress(data, total, codec="zstd"), dtype=np.uint8), 0, []
     for kind, count in kinds:
         size = np.dtype(kind).itemsize * count
         arrays.append(np.ascontiguousarray(planes[offset:offset + size].reshape(-1, count).T).view(kind).ravel())
         offset += size
-    ids = np.cumsum(arrays[0])[arrays[1]]
-    return [ids, arrays[2], *[np.cumsum(a, dtype=np.uint64) for a in arrays[3:]]]
+    return np.cumsum(arrays[0])[arrays[1]], arrays[2], np.cumsum(arrays[3], dtype=np.uint64)
 
 
 def _table(rows: list[tuple]) -> pa.RecordBatch:
@@ -78,12 +77,12 @@ def _repeated(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ids != np.repeat(least, np.diff(np.append(first, len(ids))))
 
 
-def _by_group(ids: np.ndarray, place: np.ndarray, groups: int) -> list[tuple]:
+def _by_group(ids: np.ndarray, place: np.ndarray, hashes: np.ndarray, groups: int) -> list[tuple]:
     """Removals for the document groups, as rows with parts -1, -2, ..."""
     group = _group_number(ids, groups)
     order = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.diff(group[order])) + 1
-    return [pack(-1 - int(group[o[0]]), ids[o], place[o]) for o in np.split(order, cuts) if len(o)]
+    return [pack(-1 - int(group[o[0]]), ids[o], place[o], hashes[o]) for o in np.split(order, cuts) if len(o)]
 
 
 def _reduce_chunk(ids: list[int], texts: list[bytes], width: int, groups: int) -> Iterator[pa.RecordBatch]:
@@ -102,7 +101,7 @@ def _reduce_chunk(ids: list[int], texts: list[bytes], width: int, groups: int) -
     doc, place = np.array(ids, dtype=np.int64)[owner], at - bounds[owner]
     again = _repeated(doc, hashes)
     if again.any():
-        yield _table(_by_group(doc[again], place[again], groups))
+        yield _table(_by_group(doc[again], place[again], hashes[again], groups))
     doc, place, hashes = doc[~again], place[~again], hashes[~again]
     # sorted hashes fall into their ranges one after the other
     cuts = np.searchsorted(hashes >> np.uint64(32), [(g << 32) // groups for g in range(groups + 1)])
@@ -119,13 +118,15 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13, id_col: str = "doc_
     ``removed`` lists the maximal intervals of word positions (end exclusive),
     ``kept_text`` the other words joined by one space. Windows are judged on the
     input. Null and empty texts, and texts shorter than a window, lose nothing.
-    Rows without an id have no place in the order and are left out; rows that
-    repeat an id count as one document and share its removals. Other columns are
-    not read.
+    Rows with one id don't take from each other, and each loses only words of its
+    own. Rows without an id come after all others, in the order of their texts'
+    hashes. Other columns are not read.
     """
-    rows = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("bigint").alias("doc_id"),
-        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    unnamed = F.lit(UNNAMED) + F.pmod(F.xxhash64(text), F.lit(UNNAMED))
+    named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text")).withColumn(
+        "place", F.coalesce("doc_id", unnamed.cast("bigint")))
+    rows = named.select("place", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(MIN_GROUPS, math.ceil(size / GROUP_BYTES))
 
@@ -146,27 +147,31 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13, id_col: str = "doc_
         if table.column("part")[0].as_py() < 0:  # removals already known
             return table
         packed = zip(*[table.column(n).to_pylist() for n in ("docs", "windows", "data")])
-        ids, place, hashes = map(np.concatenate, zip(*[unpack(*row, True) for row in packed]))
+        ids, place, hashes = map(np.concatenate, zip(*[unpack(*row) for row in packed]))
         order = np.argsort(hashes)
         again = order[_repeated(ids[order], hashes[order])]
-        return pa.Table.from_batches([_table(_by_group(ids[again], place[again], groups))])
+        return pa.Table.from_batches([_table(_by_group(ids[again], place[again], hashes[again], groups))])
 
     def remove(texts: pa.Table, removals: pa.Table) -> pa.Table:
-        covered: dict[int, np.ndarray] = {}
+        covered: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         if removals.num_rows:
             packed = zip(*[removals.column(n).to_pylist() for n in ("docs", "windows", "data")])
-            ids, place = map(np.concatenate, zip(*[unpack(*row, False) for row in packed]))
+            ids, place, hashes = map(np.concatenate, zip(*[unpack(*row) for row in packed]))
             order = np.argsort(ids, kind="stable")
-            ids, place = ids[order], place[order]
+            ids, place, hashes = ids[order], place[order], hashes[order]
             cuts = np.flatnonzero(np.diff(ids)) + 1
-            covered = {int(i): p for i, p in zip(ids[np.concatenate(([0], cuts))], np.split(place, cuts))}
+            covered = {int(i): found for i, *found in zip(ids[np.concatenate(([0], cuts))], np.split(place, cuts), np.split(hashes, cuts))}
         out = []
-        for doc, text in zip(texts.column("doc_id").to_pylist(), texts.column("text").to_pylist()):
+        for number, doc, text in zip(*[texts.column(n).to_pylist() for n in ("place", "doc_id", "text")]):
             words, spans, gone = text.split(), [], 0
-            if doc in covered:
+            if number in covered:
                 change = np.zeros(len(words) + 1, dtype=np.int64)
-                begins = np.unique(covered[doc])
-                begins = begins[begins + width <= len(words)]
+                # another row with this id may hold other words at a place
+                own = window_hashes(hash_words(text)[0], width)
+                begins, hashes = covered[number]
+                inside = begins < len(own)
+                begins, hashes = begins[inside], hashes[inside]
+                begins = np.unique(begins[own[begins] == hashes])
                 change[begins] += 1
                 change[begins + width] -= 1
                 drop = np.cumsum(change)[:-1] > 0
@@ -185,5 +190,5 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13, id_col: str = "doc_
 
     counted = rows.mapInArrow(reduce_windows, PACKED).groupBy("part").applyInArrow(count_windows, PACKED)
     removals = counted.select((-1 - F.col("part")).alias("part"), "docs", "windows", "data")
-    grouped = rows.withColumn("part", _group_column(F.col("doc_id"), groups)).groupBy("part")
+    grouped = named.withColumn("part", _group_column(F.col("place"), groups)).groupBy("part")
     return grouped.cogroup(removals.groupBy("part")).applyInArrow(remove, RESULT)
