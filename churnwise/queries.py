@@ -21,7 +21,7 @@ from .operators import model as model_ops
 from .operators import silver as silver_ops
 from .plans import jobs
 from .plans.pipeline import DEFAULT_MODEL, ChurnPipeline
-from .session import run_folder
+from .session import run_folder, stored
 from .sources.tables import TableStore
 
 _PIPELINES: dict = {}
@@ -401,8 +401,7 @@ def retention_export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_overview_dashboard(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
     """The overview page as (panel, item, value) rows, for the chosen risk bands and contracts."""
-    p = pipeline(spark, folder)
-    f = p.filtered(bands, contracts)
+    f = stored(pipeline(spark, folder).filtered(bands, contracts), "overview")  # every panel reads it
     kpis = dashboard.risk_kpis(f)
     values = kpis.select(*[F.col(c).cast("double").alias(c) for c in kpis.columns])
     panel = [values.unpivot([], kpis.columns, "item", "value").select(F.lit("kpi").alias("panel"), "item", "value")]
