@@ -75,7 +75,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, id_col: str
 
     Ties go to the smaller id, and a query never finds its own id. Vectors that
     are null, empty or zero, or that hold a null or a number that is not finite,
-    take no part, nor do rows without an id. All vectors must have one length.
+    take no part, nor do rows without an id; of rows that repeat an id the
+    smallest vector counts. All vectors must have one length.
     Of equal vectors only the ``count`` + 1 smallest ids are indexed, since no
     other can be among the nearest. Blocks of queries meet blocks of vectors,
     so no task holds more than one of each. Other columns are not read.
@@ -83,8 +84,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, id_col: str
     def usable(df: DataFrame) -> DataFrame:
         vector = F.transform(F.col(vector_col), lambda x: x.cast("double"))
         finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-        return df.select(F.col(id_col).cast("bigint").alias("vec_id"), vector.alias("vector")).where(
+        rows = df.select(F.col(id_col).cast("bigint").alias("vec_id"), vector.alias("vector")).where(
             F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+        return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     known, asked = usable(vectors), usable(queries)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
