@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..columns import LABEL, SNAPSHOT_COLUMNS
+from ..columns import LABEL, MODEL_FEATURES, SNAPSHOT_COLUMNS
 from ..functions.bands import risk_band
 from ..functions.numeric import round_half_even
-from ..functions.text import customer_key, encode_yes_no, normalize_text
+from ..functions.text import customer_key, encode_yes_no, normalize_text, null_if_nan
+from .features import engineer_features
+from .silver import clean_snapshot
 from .snapshot import RECENCY
 
 TERMS = ["Contract", "PaymentMethod", "InternetService", "MonthlyCharges", LABEL]
 # Share of the examples, the latest ones, that a model of later churn is tested on.
 TEST_SHARE = 0.2
+PLACEHOLDER = "0000-unasg"  # on lines that are not yet assigned to a customer
 
 
 def customer_records(records: DataFrame) -> DataFrame:
@@ -64,6 +67,46 @@ def score_outcomes(scores: DataFrame, records: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("churned").isNotNull(), p)).alias("avg_probability"))
 
 
+def named_records(records: DataFrame) -> DataFrame:
+    """Records without the placeholder ID, which stands for different people."""
+    return records.where(F.col("_key") != PLACEHOLDER)
+
+
+def score_features_as_of(scores: DataFrame, records: DataFrame) -> DataFrame:
+    """Every published score with the model features of its customer's newest record at that time.
+
+    A record's features come from its own values alone, so a missing total stays
+    null and later extracts change nothing. Each customer's records form one short
+    array, so a score stays one row and a customer with very many scores can be
+    split over tasks.
+    """
+    times = named_records(records).withColumn("_at", F.col("_extracted_at"))
+    features = engineer_features(clean_snapshot(times, None, ("_key", "_at")), ("_key", "_at"))
+    own = features.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct(F.col("_at").alias("extracted_at"), *MODEL_FEATURES))).alias("_records"))
+    known = F.filter("_records", lambda x: x["extracted_at"] <= F.col("scored_at"))
+    scored = scores.select("score_id", normalize_text(F.col("customerID")).alias("customerID"), "model_name", "scored_at",
+                           null_if_nan(F.col("churn_probability")).alias("churn_probability"))
+    found = scored.join(own, F.col("customerID") == F.col("_key"), "left").withColumn("_record", F.try_element_at(known, F.lit(-1)))
+    return found.select(*scored.columns, "_record.extracted_at", *[F.col(f"_record.{c}").alias(c) for c in MODEL_FEATURES])
+
+
+def churn_after_price_change(records: DataFrame) -> DataFrame:
+    """Per contract and direction of the last price change, how many records of staying customers were followed by churn.
+
+    The outcome is the customer's next known label. Records without a price, a
+    record before them or a later label are not judged.
+    """
+    by_time = Window.partitionBy("_key").orderBy("_extracted_at")
+    churn, price, before = encode_yes_no(F.col(LABEL)), F.col("MonthlyCharges"), F.lag("MonthlyCharges").over(by_time)
+    compared = named_records(records).select(
+        normalize_text(F.col("Contract")).alias("Contract"), churn.alias("_churn"),
+        F.when(price > before, "rise").when(price < before, "fall").when(price == before, "same").alias("price_change"),
+        F.first(churn, ignorenulls=True).over(by_time.rowsBetween(1, Window.unboundedFollowing)).alias("_outcome"))
+    judged = compared.where((F.col("_churn") == 0) & F.col("price_change").isNotNull() & F.col("_outcome").isNotNull())
+    return judged.groupBy("Contract", "price_change").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("_outcome").alias("churned"), round_half_even(F.avg("_outcome") * 100.0, 2).alias("churn_pct"))
+
+
 def next_churn_examples(records: DataFrame) -> DataFrame:
     """Records of customers who had not churned, with the next known label and the time it was extracted.
 

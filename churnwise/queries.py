@@ -316,6 +316,17 @@ def score_outcome_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return history.score_outcomes(p.scores_raw, p.records)
 
 
+def score_features_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published score with its customer's model features as they were known then."""
+    p = pipeline(spark, folder)
+    return history.score_features_as_of(p.scores_raw, p.records)
+
+
+def churn_after_price_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How often customers left after their monthly charges rose, fell or stayed the same."""
+    return history.churn_after_price_change(pipeline(spark, folder).records)
+
+
 def filter_segments(spark: SparkSession, folder: str, bands=None, contracts=None) -> DataFrame:
     """Scored customers of the chosen risk bands and contracts; None chooses all, here and on every page below."""
     return pipeline(spark, folder).filtered(bands, contracts)

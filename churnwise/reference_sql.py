@@ -496,6 +496,44 @@ outcomes AS (
 SELECT model_name, risk_band, count(*) AS scores, count(churned) AS outcomes, CAST(coalesce(sum(churned), 0) AS BIGINT) AS churned,
        round_even(avg(churned) * 100 * 100, 0) / 100 AS churn_pct, avg(p) FILTER (churned IS NOT NULL) AS avg_probability
 FROM judged LEFT JOIN outcomes USING (score_id) GROUP BY model_name, risk_band""")
+QUERY_SQL["score_features_as_of"] = _with(BRONZE_CTE + f""",
+silver AS (
+  SELECT {_norm('b.customerID')} AS key, k.extracted_at, SeniorCitizen, {_yes_no('Partner')}, {_yes_no('Dependents')}, tenure,
+         {_yes_no('PaperlessBilling')}, {_yes_no('PhoneService')}, MonthlyCharges, {_norm('Contract')} AS Contract,
+         {_norm('PaymentMethod')} AS PaymentMethod, {", ".join(f"{_norm(a)} AS {a}" for a in _ADDONS)},
+         CASE WHEN regexp_full_match({_trim('TotalCharges')}, {_PLAIN_DECIMAL}) THEN TRY_CAST({_trim('TotalCharges')} AS DOUBLE) END AS TotalCharges
+  FROM bronze b JOIN kept_loads k ON b._source_file = k.file_name
+  WHERE {_norm('b.customerID')} NOT IN ('', '0000-unasg')
+  QUALIFY row_number() OVER (PARTITION BY {_norm('b.customerID')}, k.extracted_at
+                             ORDER BY b._ingested_at DESC, b._source_file DESC, b._row_id DESC) = 1
+)""" + ENGINEERED_CTE.removeprefix(SILVER_CTE) + f""",
+scores AS (
+  SELECT score_id, {_norm('customerID')} AS customerID, model_name, timezone('UTC', scored_at) AS scored_at,
+         CASE WHEN isnan(churn_probability) THEN NULL ELSE churn_probability END AS churn_probability
+  FROM churn_scores
+)""", f"""
+SELECT s.*, e.extracted_at, {", ".join("e." + c for c in MODEL_FEATURES)}
+FROM scores s LEFT JOIN engineered e ON e.key = s.customerID AND e.extracted_at <= s.scored_at
+QUALIFY row_number() OVER (PARTITION BY s.score_id ORDER BY e.extracted_at DESC NULLS LAST) = 1""")
+QUERY_SQL["churn_after_price_change"] = _with(RECORDS_CTE + """,
+before AS (
+  SELECT *, lag(MonthlyCharges) OVER (PARTITION BY key ORDER BY extracted_at) AS earlier FROM records WHERE key <> '0000-unasg'
+),
+judged AS (
+  SELECT b.key, b.extracted_at, b.Contract, CASE sign(b.MonthlyCharges - b.earlier) WHEN 1 THEN 'rise' WHEN -1 THEN 'fall' ELSE 'same' END AS price_change,
+         arg_min(r.Churn, r.extracted_at) AS outcome
+  FROM before b JOIN records r ON r.key = b.key AND r.extracted_at > b.extracted_at AND r.Churn IS NOT NULL
+  WHERE b.Churn = 0 AND b.MonthlyCharges IS NOT NULL AND b.earlier IS NOT NULL GROUP BY ALL
+)""", """
+SELECT Contract, price_change, count(*) AS records, CAST(sum(outcome) AS BIGINT) AS churned,
+       round_even(avg(outcome) * 100 * 100, 0) / 100 AS churn_pct FROM judged GROUP BY Contract, price_change""")
+_EXPLORED = FILTERED_CTE + """,
+chosen AS (SELECT * FROM filtered WHERE risk_band IN ('High', 'Medium') AND Contract = 'month-to-month')"""
+QUERY_SQL["customer_explorer_page"] = _with(_EXPLORED, f"""
+SELECT 'results' AS part, CAST(NULL AS BIGINT) AS position, {_EXPLORER} FROM chosen WHERE regexp_matches(customerID, '-Q', 'i')
+UNION ALL
+SELECT 'top', row_number() OVER (ORDER BY churn_probability DESC, customerID), {_EXPLORER} FROM chosen
+QUALIFY row_number() OVER (ORDER BY churn_probability DESC, customerID) <= 10""")
 QUERY_SQL["retention_curve"] = _with(SILVER_CTE + """,
 known AS (SELECT * FROM silver WHERE Contract IS NOT NULL AND tenure IS NOT NULL AND Churn IS NOT NULL),
 months AS (
