@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -28,8 +28,7 @@ BAND_PLACES = 4  # 32 bands: two documents of similarity 0.8 share no bucket onc
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 ROUND_SEEDS = mix(np.arange(1, 2 * PLACES + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 SKETCH = "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>"
-# Documents of a group that are compared with each other in one task.
-BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 1 << 19  # of a group's documents that are compared with each other in one task, on average
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -77,13 +76,14 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _links_in_group(table: pa.Table, words: int, percent: int) -> pa.Table:
-    """Links that connect the similar documents of a group, none of them between connected ones.
+    """Links from the rows that ``ask`` to similar ones that are ``held``, none between connected documents.
 
-    The centre is compared with all others first. Documents that stay apart are
-    then compared with all.
+    The centre asks first. Rows that ``joined`` it before count as connected. Rows
+    that are held and get connected to the centre need not ask any more.
     """
     table = table.sort_by([("centre", "descending"), ("doc_id", "ascending")])
     ids = table.column("doc_id").to_pylist()
+    asks, held, joined = (np.array(table.column(c).to_pylist(), dtype=bool) for c in ("asks", "held", "joined"))
     sets = [shingle_set(t, words) for t in table.column("text").to_pylist()]
     sizes = np.array([len(s) for s in sets])
     shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
@@ -91,15 +91,17 @@ def _links_in_group(table: pa.Table, words: int, percent: int) -> pa.Table:
     holders = np.repeat(np.arange(len(sets)), sizes)[order]
     cuts = np.searchsorted(number[order], np.arange(len(shingles) + 1))
     part, links = np.arange(len(sets)), []
-    for row in range(len(sets)):
+    part[joined] = np.argmax(joined)
+    for row in np.flatnonzero(asks):
         if row and part[row] == part[0]:
             continue
         shared = np.bincount(np.concatenate([holders[cuts[n]:cuts[n + 1]] for n in number[begins[row]:begins[row + 1]]]),
                              minlength=len(sets))
-        near = np.flatnonzero(100 * shared >= percent * (sizes[row] + sizes - shared))
-        reached, first = np.unique(part[near], return_index=True)
-        links += [(ids[row], ids[near[i]]) for other, i in zip(reached, first) if other != part[row]]
-        part[np.isin(part, reached)] = min(reached.min(), part[row])
+        near = np.flatnonzero(held & (100 * shared >= percent * (sizes[row] + sizes - shared)))
+        if len(near):
+            reached, first = np.unique(part[near], return_index=True)
+            links += [(ids[row], ids[near[i]]) for other, i in zip(reached, first) if other != part[row] and ids[row] != ids[near[i]]]
+            part[np.isin(part, reached)] = min(reached.min(), part[row])
     a, b = zip(*links) if links else ([], [])
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -108,22 +110,46 @@ def confirmed_links(members: DataFrame, texts: DataFrame, words: int, percent: i
     """Links ``a, b`` that connect all similar documents which share a ``bucket``.
 
     A bucket belongs to its centre, the member that meets most others in all its
-    buckets, and a centre's buckets form one group. Groups of more than
-    ``BLOCK_ROWS`` documents are compared in pairs of blocks, each with the centre.
+    buckets, and a centre's buckets form one group. A small group is compared in
+    one task. A large one is cut into blocks, and its documents are compared with
+    the centre first. Only those that stay apart are then compared with every
+    block, so the work grows with the group unless most of it stays apart.
     """
     top = members.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"))).alias("top"))
-    rows = stored(members.join(top, "bucket").select((-F.col("top.col2")).alias("group"), "doc_id").distinct(), "groups")
-    sizes = rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    numbers = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
-    own, centre = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("doc_id") == F.col("group")
-    with_own = F.transform(numbers, lambda n: F.struct(F.least(own, n).alias("low"), F.greatest(own, n).alias("high")))
-    every = F.flatten(F.transform(numbers, lambda i: F.transform(
-        F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("low"), j.alias("high")))))
-    placed = rows.join(sizes, "group").select("group", "doc_id", centre.alias("centre"),
-                                              F.explode(F.when(centre, every).otherwise(with_own)).alias("cell"))
-    # a merge join at every size: the group rows grow with the input, so they are never copied to all tasks
-    return stored(placed.join(texts.hint("merge"), "doc_id").groupBy("group", "cell").applyInArrow(
-        lambda table: _links_in_group(table.select(["doc_id", "centre", "text"]), words, percent), "a bigint, b bigint"), "links")
+    rows = stored(members.join(top, "bucket").select((-F.col("top.col2")).alias("group"), "doc_id", "n_shingles").distinct(), "groups")
+
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias(name))
+
+    def numbers(name: str) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), F.col(name) - 1)
+
+    def own(name: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(name))
+
+    def compared(placed: DataFrame) -> DataFrame:
+        # a merge join at every size: the group rows grow with the input, so they are never copied to all tasks
+        return stored(placed.join(texts.hint("merge"), "doc_id").groupBy("group", "cell").applyInArrow(
+            lambda table: _links_in_group(table, words, percent), "a bigint, b bigint"), "links")
+
+    sized, centre, yes, no = rows.join(blocks(rows, "blocks"), "group"), F.col("doc_id") == F.col("group"), F.lit(True), F.lit(False)
+    links = compared(sized.select(
+        "group", "doc_id", centre.alias("centre"), (centre | (F.col("blocks") == 1)).alias("asks"), yes.alias("held"), no.alias("joined"),
+        F.explode(F.when(centre, numbers("blocks")).otherwise(F.array(own("blocks")))).alias("cell")))
+
+    reached = links.select(F.col("a").alias("group"), F.col("b").alias("doc_id"), yes.alias("reached")).distinct()
+    large = stored(sized.where((F.col("blocks") > 1) & ~centre).join(reached, ["group", "doc_id"], "left").select(
+        "group", "doc_id", "n_shingles", "blocks", F.col("reached").isNotNull().alias("joined")), "large-groups")
+    apart = large.where(~F.col("joined"))
+    if apart.isEmpty():
+        return links
+    both = large.join(blocks(apart, "parts"), "group")
+    holding = both.select("group", "doc_id", no.alias("centre"), no.alias("asks"), yes.alias("held"), "joined", "blocks",
+                          own("blocks").alias("block"), F.explode(numbers("parts")).alias("part"))
+    asking = both.where(~F.col("joined")).select("group", "doc_id", no.alias("centre"), yes.alias("asks"), no.alias("held"), "joined", "blocks",
+                                                 F.explode(numbers("blocks")).alias("block"), own("parts").alias("part"))
+    cells = holding.unionByName(asking).withColumn("cell", F.col("part") * F.col("blocks") + F.col("block")).drop("blocks", "block", "part")
+    return links.unionByName(compared(cells))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -145,7 +171,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     sets = drawn.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node"))
     nodes = drawn.where("n_shingles > 0").join(sets.select(F.col("node").alias("doc_id"), F.col("same").alias("same_")),
                                               "doc_id").where("same = same_")
-    entries = nodes.select("doc_id", F.explode("bands").alias("bucket"))
+    entries = nodes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(entries.join(shared, "bucket"), "buckets")
     rank = members.groupBy("doc_id").agg(F.sum("members").alias("met"))
