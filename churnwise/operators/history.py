@@ -46,8 +46,8 @@ def customer_history(records: DataFrame) -> DataFrame:
     return periods.withColumn("valid_to", following).select("customerID", "valid_from", "valid_to", *TERMS, "extracts")
 
 
-def score_outcomes(scores: DataFrame, records: DataFrame) -> DataFrame:
-    """Per model and risk band, how many published scores were followed by churn.
+def outcomes_of_scores(scores: DataFrame, records: DataFrame) -> DataFrame:
+    """Every published score that is a number, with its risk band and outcome (``churned``, null when unknown).
 
     The outcome of a score is the customer's first known label extracted after it.
     Each customer's labels form one short array, so a score stays one row and a
@@ -59,8 +59,13 @@ def score_outcomes(scores: DataFrame, records: DataFrame) -> DataFrame:
     judged = scores.where(p.isNotNull() & ~F.isnan(p)).select(
         customer_key(F.col("customerID")).alias("_key"), "model_name", "scored_at", p, risk_band(p).alias("risk_band"))
     later = F.filter("labels", lambda x: x["at"] > F.col("scored_at"))
-    outcome = judged.join(known, "_key", "left").withColumn("churned", F.get(later, F.lit(0))["churn"])
-    return outcome.groupBy("model_name", "risk_band").agg(
+    return judged.join(known, "_key", "left").withColumn("churned", F.get(later, F.lit(0))["churn"])
+
+
+def score_outcomes(scores: DataFrame, records: DataFrame) -> DataFrame:
+    """Per model and risk band, how many published scores were followed by churn."""
+    p = F.col("churn_probability")
+    return outcomes_of_scores(scores, records).groupBy("model_name", "risk_band").agg(
         F.count(F.lit(1)).alias("scores"), F.count("churned").alias("outcomes"),
         F.coalesce(F.sum("churned"), F.lit(0)).alias("churned"),
         round_half_even(F.avg("churned") * 100.0, 2).alias("churn_pct"),

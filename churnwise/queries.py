@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import bronze as bronze_ops
-from .operators import dashboard, history, metrics, profile, sampling, scores, stats
+from .operators import applicants, calibration, dashboard, drift, history, matching, metrics, profile, sampling, scores, stats
 from .operators import features as feature_ops
 from .operators import model as model_ops
 from .operators import silver as silver_ops
@@ -260,6 +260,11 @@ def customer_history_build(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_history(pipeline(spark, folder).records)
 
 
+def unassigned_line_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers who may be behind each line that carries the placeholder ID."""
+    return matching.match_unassigned(pipeline(spark, folder).bronze)
+
+
 # scores and the retention dashboard
 
 def current_churn_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,6 +321,13 @@ def score_outcome_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return history.score_outcomes(p.scores_raw, p.records)
 
 
+def calibrated_churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Current scores as probabilities that match how often such customers really left."""
+    p = pipeline(spark, folder)
+    outcomes = stored(history.outcomes_of_scores(p.scores_raw, p.records).select("model_name", "churn_probability", "churned"), "outcomes")
+    return calibration.calibrate_scores(p.current_scores, outcomes)
+
+
 def score_features_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every published score with its customer's model features as they were known then."""
     p = pipeline(spark, folder)
@@ -553,7 +565,11 @@ def gold_score_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_new_applicants(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators import applicants
     p = pipeline(spark, folder)
     return applicants.score_applicants(p.applicants, _model(spark, folder))
 
+
+def applicant_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature by feature, how far new applicants differ from the customers that the model learns from."""
+    p = pipeline(spark, folder)
+    return drift.feature_drift(applicants.applicant_features(p.applicants), sampling.model_input_rows(p.engineered))

@@ -556,6 +556,53 @@ SELECT CASE grouping(s.Contract, b.risk_band) WHEN 0 THEN 'contract_band' WHEN 1
        sum(b.churn_probability * s.MonthlyCharges) AS expected_loss
 FROM (SELECT * FROM bands WHERE model_name = 'gbt_tuned') b LEFT JOIN silver s USING (customerID)
 GROUP BY CUBE (s.Contract, b.risk_band)""")
+_SAME_TEXTS = ["gender", "Partner", "Dependents", "PhoneService", *_SERVICES, "Contract", "PaperlessBilling", "PaymentMethod"]
+_AGREE = " AND ".join(f"u.{c} = k.{c}" for c in [*_SAME_TEXTS, "SeniorCitizen", "MonthlyCharges"])
+QUERY_SQL["unassigned_line_matching"] = _with(BRONZE_CTE + f""",
+compared AS (
+  SELECT _source_file, _row_id, {_norm('customerID')} AS key, {", ".join(f"{_norm(c)} AS {c}" for c in _SAME_TEXTS)},
+         SeniorCitizen, MonthlyCharges FROM bronze
+)""", f"""
+SELECT u._source_file, u._row_id, count(DISTINCT k.key) AS candidates, CASE WHEN count(DISTINCT k.key) = 1 THEN min(k.key) END AS customerID
+FROM compared u LEFT JOIN (SELECT * FROM compared WHERE key NOT IN ('', '0000-unasg')) k ON {_AGREE}
+WHERE u.key = '0000-unasg' GROUP BY u._source_file, u._row_id""")
+_APPLICANT = {"TotalCharges": "total", "charge_per_tenure": "round_even(total / (tenure + 1) * 10000.0, 0) / 10000.0",
+              "senior_monthly_risk": "CASE WHEN SeniorCitizen = 1 AND is_monthly_contract = 1 THEN 1 ELSE 0 END"}
+QUERY_SQL["applicant_drift_report"] = _with(MODEL_ROWS_CTE + f""",
+applicants AS (SELECT *, coalesce(TotalCharges, MonthlyCharges * tenure) AS total FROM new_applicants),
+both_sides AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS feature, true AS applied, CAST({_APPLICANT.get(c, c)} AS DOUBLE) AS v FROM applicants"
+                      f" UNION ALL SELECT '{c}', false, CAST({c} AS DOUBLE) FROM model_rows" for c in MODEL_FEATURES)}
+),
+usable AS (SELECT * FROM both_sides WHERE v IS NOT NULL AND NOT isnan(v)),
+shares AS (
+  SELECT feature, count(*) FILTER (applied) OVER upto / nullif(count(*) FILTER (applied) OVER whole, 0) AS a,
+         count(*) FILTER (NOT applied) OVER upto / nullif(count(*) FILTER (NOT applied) OVER whole, 0) AS c
+  FROM usable WINDOW upto AS (PARTITION BY feature ORDER BY v), whole AS (PARTITION BY feature)
+),
+gaps AS (SELECT feature, max(abs(a - c)) AS max_gap FROM shares GROUP BY feature)""", """
+SELECT feature, count(u.v) FILTER (applied) AS applicants, count(u.v) FILTER (NOT applied) AS customers,
+       avg(u.v) FILTER (applied) AS applicant_mean, avg(u.v) FILTER (NOT applied) AS customer_mean, any_value(max_gap) AS max_gap
+FROM (SELECT DISTINCT feature FROM both_sides) LEFT JOIN usable u USING (feature) LEFT JOIN gaps USING (feature) GROUP BY feature""")
+# The best non-decreasing fit at a score is the greatest, over starts at or before it, of the least mean up to an end at or after it.
+QUERY_SQL["calibrated_churn_scores"] = QUERY_SQL["score_outcome_backtest"].rpartition("\nSELECT model_name, risk_band")[0] + "," + SCORES_CTE + """,
+points AS (
+  SELECT model_name, p, count(*) AS n, sum(churned) AS left_after, row_number() OVER (PARTITION BY model_name ORDER BY p) AS i
+  FROM judged JOIN outcomes USING (score_id) GROUP BY model_name, p
+),
+sums AS (SELECT *, sum(n) OVER w AS n_to, sum(left_after) OVER w AS left_to FROM points WINDOW w AS (PARTITION BY model_name ORDER BY i)),
+means AS (
+  SELECT a.model_name, a.i AS first, b.i AS last, (b.left_to - a.left_to + a.left_after) / (b.n_to - a.n_to + a.n) AS mean
+  FROM sums a JOIN sums b ON a.model_name = b.model_name AND a.i <= b.i
+),
+least AS (SELECT model_name, last AS i, min(mean) OVER (PARTITION BY model_name, first ORDER BY last DESC) AS mean FROM means),
+fitted AS (SELECT model_name, p, max(mean) AS f FROM least JOIN points USING (model_name, i) GROUP BY model_name, p)
+SELECT c.customerID, c.model_name, c.churn_probability,
+       CASE WHEN lo.p IS NULL THEN hi.f WHEN hi.p IS NULL OR hi.p = lo.p THEN lo.f
+            ELSE lo.f + (hi.f - lo.f) * (c.churn_probability - lo.p) / (hi.p - lo.p) END AS calibrated_probability
+FROM current_scores c
+ASOF LEFT JOIN fitted lo ON lo.model_name = c.model_name AND c.churn_probability >= lo.p
+ASOF LEFT JOIN fitted hi ON hi.model_name = c.model_name AND c.churn_probability <= hi.p"""
 QUERY_SQL["retention_export_job"] = QUERY_SQL["export_summary"]
 QUERY_SQL["bronze_ingest_stream"] = QUERY_SQL["bronze_ingest_job"]
 QUERY_SQL["customer_snapshot_stream"] = QUERY_SQL["customer_snapshot_merge"]
