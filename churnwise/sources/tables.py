@@ -23,12 +23,13 @@ class TableStore:
     Replacing a table writes its new version beside the stored one and then
     switches a pointer, a small table of its own. A write that stops midway leaves
     the old rows in place, and who still reads the old version can finish.
-    Versions are never deleted here. One job at a time may write to a table.
+    Replaced versions stay until ``discard_replaced``. One job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: dict[str, list[str]] = {}  # folders of the versions that this object wrote
         self.database = "churnwise_" + hashlib.md5(root.encode("utf-8")).hexdigest()[:12]
 
     def path(self, name: str) -> str:
@@ -50,11 +51,21 @@ class TableStore:
         """Let ``write`` fill the folder of a new version, then let readers use it."""
         version = self._current(name)[0] + 1
         folder = f"{name}_{version:06d}_{uuid.uuid4().hex[:8]}"  # an interrupted attempt may have left the same number
+        self._written.setdefault(name, []).append(folder)
         write(folder)
         self.spark.createDataFrame([(version, folder)], VERSION).coalesce(1).write.mode("append").parquet(self.path(f"{name}.current"))
         if "/" not in name and self.spark.catalog.tableExists(f"{self.database}.{name}"):
             self.publish(name)
 
+    def discard_replaced(self, name: str) -> None:
+        """Delete the table's replaced versions that this object wrote; those of earlier runs stay."""
+        current, jvm = self._current(name)[1], self.spark._jvm
+        for folder in self._written.get(name, []):
+            if folder != current:
+                path = jvm.org.apache.hadoop.fs.Path(self.path(folder))
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written[name] = [current] if current in self._written.get(name, []) else []
+
     def publish(self, name: str) -> str:
         """Name the table in the catalog, for all sessions of the application; later versions follow. Returns the name."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
