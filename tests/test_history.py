@@ -118,3 +118,18 @@ def test_csv_deliveries_with_other_column_orders_and_line_breaks(spark, tmp_path
     (tmp_path / "c.csv").write_text("gender,Partner\nx,y\n")
     with pytest.raises(MissingColumnsError):
         jobs.csv_delivery_job(spark, deliveries(f"file://{tmp_path}/c.csv"), store)
+
+
+def test_csv_lines_stay_on_the_executors(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text(",".join(CSV_COLUMNS) + "\n" + ",".join("1" for _ in CSV_COLUMNS) + "\n")
+    now = datetime.datetime(2025, 1, 1)
+    files = spark.createDataFrame([(1, "a.csv", "crm_core", now, now, None, f"file://{tmp_path}/a.csv")], FILES + ", path string")
+    plans, stored = {}, jobs.stored
+
+    def seen(rows, label):
+        plans[label] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return stored(rows, label)
+
+    monkeypatch.setattr(jobs, "stored", seen)
+    assert jobs.csv_delivery_job(spark, files, TableStore(spark, str(tmp_path / "store"))).count() == 1
+    assert "rightHint=(strategy=broadcast)" in plans["csv-lines"]
