@@ -138,3 +138,12 @@ def test_overview_follows_the_chosen_band_and_contract(spark, data_dir):
     assert {item for panel, item in part if panel == "charges_median"} == {"High"}
     for panel in {panel for panel, _ in whole}:
         assert {k: v for k, v in whole.items() if k[0] == panel} != {k: v for k, v in part.items() if k[0] == panel}
+
+
+def test_bronze_without_row_numbers_is_read_without_a_sort(spark):
+    pipe = ChurnPipeline.from_frames(spark, deliveries(spark, 1, 2), lines(spark, 1, 2).unionByName(lines(spark, 2, count=1)))
+    assert "Sort" not in pipe.unnumbered._jdf.queryExecution().optimizedPlan().toString()
+    assert same_rows(pipe.unnumbered.drop("_row_id"), pipe.bronze.drop("_row_id"))
+    assert same_rows(pipe.customers.drop("_row_id"), pipe.snapshot.drop("_row_id"))
+    some = ["Contract", "Churn"]
+    assert same_rows(pipe.records_with(some), pipe.records.select("_key", "_extracted_at", "_ingested_at", "_source_file", "_row_id", *some))
