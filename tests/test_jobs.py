@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise import queries
 from churnwise.columns import CSV_COLUMNS, EXTRACT_LINE_SCHEMA, SNAPSHOT_COLUMNS
+from churnwise.operators.snapshot import newest_lines
 from churnwise.plans import jobs, keyed
 from churnwise.plans.pipeline import ChurnPipeline
 from churnwise.sources.tables import TableStore
@@ -147,3 +148,22 @@ def test_bronze_without_row_numbers_is_read_without_a_sort(spark):
     assert same_rows(pipe.customers.drop("_row_id"), pipe.snapshot.drop("_row_id"))
     some = ["Contract", "Churn"]
     assert same_rows(pipe.records_with(some), pipe.records.select("_key", "_extracted_at", "_ingested_at", "_source_file", "_row_id", *some))
+
+
+def test_customers_come_from_their_newest_lines_alone(spark):
+    """A captured line stands twice, line numbers go beyond one bitmap, and IDs differ in case and spaces."""
+    cells = [(1, 1, " A-1"), (1, 2, "b-2"), (2, 1, "c-3"), (2, 9, "a-1"), (2, 40_000, "A-1"), (2, 40_000, "A-1"), (2, 41_000, "NA"), (2, 41_001, None)]
+    landed = spark.createDataFrame([(*cell, *[None] * (len(CSV_COLUMNS) - 1)) for cell in cells], EXTRACT_LINE_SCHEMA)
+    pipe = ChurnPipeline.from_frames(spark, deliveries(spark, 1, 2, 3), landed, materialize=True)
+    newest = newest_lines(landed, pipe.manifest, pipe.files_bound).select("file_id", "line_no").collect()
+    assert sorted(map(tuple, newest)) == [(1, 2), (2, 1), (2, 40_000), (2, 40_000)]
+    assert same_rows(pipe.customers.drop("_row_id"), pipe.snapshot.drop("_row_id"))
+
+
+def test_silver_entities_join_back_without_a_shuffle(spark):
+    pipe = ChurnPipeline.from_frames(spark, deliveries(spark, 1, 2), lines(spark, 1, 2), materialize=True)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = pipe.silver._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
