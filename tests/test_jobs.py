@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise import queries
 from churnwise.columns import CSV_COLUMNS, EXTRACT_LINE_SCHEMA, SNAPSHOT_COLUMNS
+from churnwise.operators import history
 from churnwise.operators.snapshot import newest_lines
 from churnwise.plans import jobs, keyed
 from churnwise.plans.pipeline import ChurnPipeline
@@ -150,6 +151,20 @@ def test_bronze_without_row_numbers_is_read_without_a_sort(spark):
     assert same_rows(pipe.records_with(some), pipe.records.select("_key", "_extracted_at", "_ingested_at", "_source_file", "_row_id", *some))
 
 
+def test_outcomes_of_scores_carry_only_the_label(spark, tmp_path, monkeypatch):
+    # made-up scores of the made-up customers
+    at = datetime.datetime(2024, 12, 1)
+    scores = spark.createDataFrame([(n, f"ID-1-{n}", "m", at, n / 10) for n in (1, 2, 3)],
+                                   "score_id bigint, customerID string, model_name string, scored_at timestamp, churn_probability double")
+    for name, table in (("extract_files", deliveries(spark, 1)), ("crm_extract_lines", lines(spark, 1)), ("churn_scores", scores)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    carried, outcomes = [], history.outcomes_of_scores
+    monkeypatch.setattr(history, "outcomes_of_scores", lambda s, records: carried.append(records.columns) or outcomes(s, records))
+    assert sum(r["scores"] for r in queries.score_outcome_backtest(spark, str(tmp_path)).collect()) == 3
+    assert queries.calibrated_churn_scores(spark, str(tmp_path)).count() == 3
+    assert [set(columns) & set(CSV_COLUMNS) for columns in carried] == [{"Churn"}] * 2
+
+
 def test_customers_come_from_their_newest_lines_alone(spark):
     """A captured line stands twice, line numbers go beyond one bitmap, and IDs differ in case and spaces."""
     cells = [(1, 1, " A-1"), (1, 2, "b-2"), (2, 1, "c-3"), (2, 9, "a-1"), (2, 40_000, "A-1"), (2, 40_000, "A-1"), (2, 41_000, "NA"), (2, 41_001, None)]
