@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnwise import queries
 from churnwise.columns import CSV_COLUMNS, EXTRACT_LINE_SCHEMA, SNAPSHOT_COLUMNS
 from churnwise.operators import history
-from churnwise.operators.snapshot import newest_lines
+from churnwise.operators.snapshot import merge_snapshot, newest_lines, with_extracted_at
 from churnwise.plans import jobs, keyed
 from churnwise.plans.pipeline import ChurnPipeline
 from churnwise.sources.tables import TableStore
@@ -175,6 +175,21 @@ def test_customers_come_from_their_newest_lines_alone(spark):
     assert same_rows(pipe.customers.drop("_row_id"), pipe.snapshot.drop("_row_id"))
 
 
+def test_snapshot_numbers_its_rows_without_bronze(spark, tmp_path, monkeypatch):
+    """Made-up lines with gaps, copies and more than one range of numbers; the second delivery replaces the first."""
+    cells = [(1, 1, "A-1"), (2, 3, "a-1"), (2, 3, "a-1"), (2, 7, "B-2"), (2, 40_000, "C-3"), (2, 40_000, "C-3"), (2, 40_001, "d-4"), (3, 2, " D-4")]
+    landed = spark.createDataFrame([(*cell, *[None] * (len(CSV_COLUMNS) - 1)) for cell in cells], EXTRACT_LINE_SCHEMA)
+    files = deliveries(spark, 1, 2, 3).withColumn("file_name", F.when(F.col("file_id") < 3, "a.csv").otherwise("b.csv"))
+    pipe = ChurnPipeline.from_frames(spark, files, landed, materialize=True)
+    expected = merge_snapshot(None, with_extracted_at(pipe.bronze, pipe.manifest, pipe.files_bound)).collect()
+    monkeypatch.setitem(pipe.__dict__, "bronze", None)
+    store = TableStore(spark, str(tmp_path))
+    for _ in range(2):
+        found = jobs.snapshot_merge_job(pipe, store).collect()
+        assert sorted(map(str, found)) == sorted(map(str, expected))
+        assert {r["customerID"]: r["_row_id"] for r in found} == {"a-1": 2, "B-2": 3, "C-3": 5, " D-4": 1}
+
+
 def test_silver_entities_join_back_without_a_shuffle(spark):
     pipe = ChurnPipeline.from_frames(spark, deliveries(spark, 1, 2), lines(spark, 1, 2), materialize=True)
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
